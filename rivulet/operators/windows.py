@@ -58,7 +58,7 @@ def grain_counts(df: DataFrame, ts: str, keys: str | Sequence[str], grains: dict
     k = _cols(keys)
     labelled = F.array(
         *[
-            F.struct(F.lit(label).alias("grain"), epoch_floor(ts, seconds).alias("start"), F.lit(seconds).alias("len"))
+            F.struct(F.lit(label).alias("grain"), epoch_floor(ts, seconds).alias("start"), F.lit(seconds).cast("bigint").alias("len"))
             for label, seconds in grains.items()
         ]
     )

@@ -240,3 +240,40 @@ def emitted_rows(agg: DataFrame, mode: str, out: str, checkpoint: str, trigger:
 def batch_rows(spark: SparkSession, run: StreamRun) -> DataFrame:
     """All emitted rows of a run with their ``batch_id``."""
     return runner.read_batches(spark, run.out, run.schema)
+
+
+def typed_csv_counts(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    keys: Sequence[str],
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+) -> StreamRun:
+    """Running count per key over headerless CSV files read with a declared schema (no inference).
+
+    A field that does not fit its declared type reads as null; the row still counts.
+    """
+    reader = spark.readStream.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    stream = reader.option("recursiveFileLookup", "true").csv(folder)
+    return running_counts(stream, keys, out, checkpoint, trigger)
+
+
+def output_modes(
+    streams: dict[str, DataFrame],
+    keys: Sequence[str],
+    out_root: str,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+) -> dict[str, StreamRun]:
+    """Run the running count per key once per output mode (``update``, ``complete``) and keep what
+    each batch emits. ``streams`` maps a mode to its own reading of the same source."""
+    runs = {}
+    for mode, stream in streams.items():
+        agg = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        runs[mode] = emitted_rows(agg, mode, f"{out_root}/{mode}", f"{checkpoint_root}/{mode}", trigger)
+    return runs

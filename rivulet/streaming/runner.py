@@ -25,6 +25,23 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def start_with_state_partitions(spark: SparkSession, start, state_partitions: int | None):
+    """Call ``start()`` with ``spark.sql.shuffle.partitions`` set to the state partition count.
+
+    A stateful query fixes its state partitioning in its checkpoint when it first starts, so the count
+    is chosen here rather than inherited from whatever the session holds. The default is one partition
+    per core of the cluster. The session setting is restored afterwards.
+    """
+    count = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_batches(
     df: DataFrame,
     out: str,
@@ -32,6 +49,7 @@ def start_batches(
     mode: str = "update",
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``df`` as a stream, writing each micro-batch's emitted rows to ``<out>/batch_id=<n>``."""
 
@@ -41,7 +59,8 @@ def start_batches(
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    writer = _trigger(writer, trigger)
+    return start_with_state_partitions(df.sparkSession, writer.start, state_partitions)
 
 
 def start_files(

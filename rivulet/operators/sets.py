@@ -20,8 +20,12 @@ def union_all(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def intersect_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows present on both sides; null equals null."""
-    return left.intersect(right)
+    """Distinct rows present on both sides; null equals null.
+
+    Both sides are deduplicated first (combined map-side), so the semi join that Spark runs for
+    ``INTERSECT`` sees each value once per side even when one value fills a third of a side.
+    """
+    return left.distinct().intersect(right.distinct())
 
 
 def subtract_all_copies(left: DataFrame, right: DataFrame) -> DataFrame:

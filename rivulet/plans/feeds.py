@@ -113,7 +113,7 @@ def loan_user_phone_frequency(spark: SparkSession, data_dir: str, size: str = "1
     return _loan_frequency(spark, data_dir, ["user_id", "phone_no"], "loan_user_phone_frequency", size)
 
 
-# -- reference SQL for the final results --------------------------------------------------------
+# -- SQL stating the final results ----------------------------------------------------------------
 
 _EVENT_TS_SQL = r"""CASE WHEN regexp_matches(time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
      THEN timezone('UTC', try_strptime(time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f'])) END"""

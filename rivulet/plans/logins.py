@@ -38,11 +38,12 @@ GROUP BY name
 def login_status_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, its statuses in arrival order: first status, ``_``, then ``@`` and each later one.
 
-    Each (name, arrival hour) part is built on its own and the parts are joined in hour order, so the
-    service account that logs in all day is spread over many tasks.
+    Each (name, arrival minute) part is built on its own and the parts are joined in minute order, so
+    the service account that logs in all day is spread over many tasks and no task sorts more than one
+    minute of one name's events.
     """
-    hour = F.window("arrival_ts", "1 hour").start
-    return agg.concat_by_key(_logins(spark, data_dir), "name", "status", ARRIVAL_ORDER, hour)
+    minute = F.window("arrival_ts", "1 minute").start
+    return agg.concat_by_key(_logins(spark, data_dir), "name", "status", ARRIVAL_ORDER, minute)
 
 
 LAST_LOGIN_STATUS_SQL = """

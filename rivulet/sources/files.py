@@ -127,3 +127,51 @@ def number_lines(tagged: DataFrame) -> DataFrame:
     numbered = tagged.join(offsets, ["file", "_split"])
     line_no = F.col("_offset") + F.col("_mid") - F.col("_first") + 1
     return numbered.select("file", line_no.alias("line_no"), "value")
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    sep: str = ",",
+    header: bool = True,
+    keep_corrupt: bool = False,
+) -> DataFrame:
+    """Read CSV files.
+
+    With ``schema`` there is no inference pass and types are fixed. Without it the types are inferred
+    from the data, which costs one extra scan. With ``keep_corrupt`` (and a schema) a line that does not
+    fit is kept with null fields and its text in ``_corrupt_record``, instead of failing the job.
+    """
+    reader = spark.read.option("sep", sep).option("header", str(header).lower())
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    if keep_corrupt:
+        schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+    return reader.schema(schema).csv(path)
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read JSON Lines files. Without ``schema`` the columns are inferred (and come back sorted by name,
+    with integer and decimal numbers of one field widened to double); pass a schema to fix them."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def csv_to_parquet(spark: SparkSession, csv_path: str, table: str, schema: T.StructType, quarantine: str) -> DataFrame:
+    """Convert CSV files to a Parquet table (replacing it), sending lines that do not fit to a quarantine.
+
+    The CSV is read once with the corrupt-record column and written once, split by whether it parsed.
+    """
+    rows = read_csv(spark, csv_path, schema, keep_corrupt=True)
+    checked = rows.withColumn("ok", F.col(CORRUPT).isNull())
+    checked.write.mode("overwrite").partitionBy("ok").parquet(quarantine)
+    good = spark.read.schema(checked.schema).parquet(quarantine).where(F.col("ok"))
+    good.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(table)
+    return spark.read.schema(schema).parquet(table)

@@ -277,3 +277,30 @@ def output_modes(
         agg = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         runs[mode] = emitted_rows(agg, mode, f"{out_root}/{mode}", f"{checkpoint_root}/{mode}", trigger)
     return runs
+
+
+def each_batch(
+    stream: DataFrame,
+    transform,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamRun:
+    """Apply ``transform`` to every micro-batch on its own, carrying nothing between batches.
+
+    Each batch's rows get ``batch_time`` (when the batch ran) before the transform, so per-batch SQL and
+    word counts can label their results; the output of batch n goes to ``<out>/batch_id=<n>``.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        labelled = batch.withColumn("batch_time", F.current_timestamp())
+        transform(labelled).write.mode("overwrite").parquet(f"{out}/{runner.BATCH_ID}={batch_id}")
+
+    q = (
+        stream.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    return StreamRun([q], out, T.StructType([]), "append")

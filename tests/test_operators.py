@@ -189,3 +189,13 @@ def test_text_lines_round_trip_with_numbers(spark, scratch):
         vals = [v for name, _, v in rows if name == f]
         want += [(f, k + 1, v) for k, v in enumerate(vals)]
     assert got == sorted(want)
+
+
+def test_on_error_modes(spark):
+    # Made-up lines; the second is deliberately damaged.
+    df = spark.createDataFrame([(1, "s.txt", "a,math,1"), (2, "s.txt", "broken")], "line_id long, file_name string, value string")
+    parsed = records.parse_delimited_scores(df)
+    assert records.on_error(parsed, "keep").count() == 2
+    assert [r.line_id for r in records.on_error(parsed, "drop").collect()] == [1]
+    with pytest.raises(Exception, match="does not parse: broken"):
+        records.on_error(parsed, "fail").collect()

@@ -25,21 +25,35 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def start_with_state_partitions(spark: SparkSession, start, state_partitions: int | None):
-    """Call ``start()`` with ``spark.sql.shuffle.partitions`` set to the state partition count.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
-    A stateful query fixes its state partitioning in its checkpoint when it first starts, so the count
-    is chosen here rather than inherited from whatever the session holds. The default is one partition
-    per core of the cluster. The session setting is restored afterwards.
+
+def start_with_state_settings(spark: SparkSession, start, state_partitions: int | None):
+    """Call ``start()`` with the state settings a stateful query fixes in its checkpoint when it first
+    starts, then restore the session.
+
+    - ``spark.sql.shuffle.partitions``: the state partition count; by default one per core of the
+      cluster, rather than whatever the session holds.
+    - The state store: RocksDB with changelog checkpoints, unless the session names a provider. It keeps
+      state off the JVM heap and spills to local disk, so large state does not have to fit in memory.
     """
-    count = state_partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(count))
+    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        wanted[STATE_PROVIDER] = ROCKSDB
+        wanted[ROCKSDB_CHANGELOG] = "true"
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_batches(
@@ -60,7 +74,7 @@ def start_batches(
     if name:
         writer = writer.queryName(name)
     writer = _trigger(writer, trigger)
-    return start_with_state_partitions(df.sparkSession, writer.start, state_partitions)
+    return start_with_state_settings(df.sparkSession, writer.start, state_partitions)
 
 
 def start_files(

@@ -68,3 +68,31 @@ SELECT time_bucket(INTERVAL 1 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')
 FROM (SELECT user_id, phone_no, {_APPL_TS_SQL} AS ts FROM loan_applications)
 WHERE ts IS NOT NULL GROUP BY 1, 2, 3, 4
 """
+
+
+LOAN_BURST_USERS_SQL = f"""
+SELECT user_id, count(*) AS burst_seconds, CAST(sum(opt_times) AS BIGINT) AS burst_applications,
+       count(DISTINCT phone_no) AS phones
+FROM (SELECT user_id, phone_no, time_bucket(INTERVAL 1 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS w,
+             count(*) AS opt_times
+      FROM (SELECT user_id, phone_no, {_APPL_TS_SQL} AS ts FROM loan_applications)
+      WHERE ts IS NOT NULL GROUP BY 1, 2, 3)
+WHERE opt_times >= 2
+GROUP BY user_id
+"""
+
+
+def loan_burst_users(spark: SparkSession, data_dir: str, size: str = "1 second", at_least: int = 2) -> DataFrame:
+    """Applicants who apply again with the same phone within one window: a fraud signal.
+
+    Built on the per-applicant-and-phone frequency: ``burst_seconds`` counts the windows with at least
+    ``at_least`` applications, ``burst_applications`` the applications in them and ``phones`` the distinct
+    phone numbers involved. Applicants without a burst are absent.
+    """
+    per_window = frequency(_loans(spark, data_dir), ["user_id", "phone_no"], size)
+    bursts = per_window.where(F.col("opt_times") >= at_least)
+    return bursts.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("burst_seconds"),
+        F.sum("opt_times").alias("burst_applications"),
+        F.count_distinct("phone_no").alias("phones"),
+    )

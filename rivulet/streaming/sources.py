@@ -16,11 +16,12 @@ def table_stream(
     data_dir: str,
     table: str,
     schema: T.StructType | str,
-    max_files: int | None = None,
+    max_files: int | None = 1000,
 ) -> DataFrame:
     """Read the table file ``<data_dir>/<table>.parquet`` as a stream.
 
-    A stream source must be a folder, so the folder of tables is watched with a file-name filter.
+    A stream source must be a folder, so the folder of tables is watched with a file-name filter. At most
+    ``max_files`` files go into one micro-batch, so a large backlog is taken in bounded steps.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
     if max_files:

@@ -58,3 +58,20 @@ def test_dynamic_partition_overwrite_keeps_other_partitions(spark, scratch):
 def test_replicate_repeats_every_row(spark):
     df = spark.createDataFrame([("a", "m", 1.0), ("a", "m", 1.0), (None, None, None)], SCORE_SCHEMA)
     assert files.replicate(df, 10).count() == 30
+
+
+def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, scratch):
+    lines = [f"line {i:05d} " + "x" * (i % 37) for i in range(4000)] + ["", "  ", "tail"]
+    _write(f"{scratch}/big.txt", "\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        back = files.read_text_lines(spark, f"{scratch}/big.txt")
+        raw = spark.read.text(f"{scratch}/big.txt")
+        splits = raw.select("_metadata.file_block_start").distinct().count()
+        got = sorted((r.line_no, r.value) for r in back.collect())
+    finally:
+        spark.conf.set(key, previous)
+    assert splits > 1
+    assert got == [(i + 1, v) for i, v in enumerate(lines)]

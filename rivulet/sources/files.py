@@ -79,9 +79,15 @@ def write_text_groups(df: DataFrame, path: str, group: str, order: list[Column],
     Range partitioning on (group, order) keeps each group's lines together and in order, while a very
     large group is still split over several tasks (and so several files of its folder, read in order of
     their part number). Rewriting a group replaces its folder only.
+
+    Every folder costs a file of its own, so the write is spread over at least
+    ``spark.sql.shuffle.partitions`` tasks (and one per core) even when the data is small; adaptive
+    execution would otherwise put a small input with many groups into a single task.
     """
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     parts = df.select(F.col(group), *order, F.col(value))
-    ranged = parts.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
+    ranged = parts.repartitionByRange(tasks, F.col(group), *order).sortWithinPartitions(F.col(group), *order)
     (
         ranged.select(group, value)
         .write.mode("overwrite")

@@ -49,9 +49,14 @@ def metric(
     keys: Sequence[str],
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamRun:
-    """Start an aggregating stream whose batches go to ``out``; ``keys`` identify a result row."""
-    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name)
+    """Start an aggregating stream whose batches go to ``out``; ``keys`` identify a result row.
+
+    ``state_partitions`` sets how many partitions hold the aggregation state (default: one per core).
+    A stream of many small batches over a small state runs faster with few.
+    """
+    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions)
     return StreamRun([q], out, runner.batch_schema(agg), mode, list(keys))
 
 
@@ -231,9 +236,16 @@ def picked_up_lines(stream_of_text: DataFrame, out: str, checkpoint: str, trigge
     return StreamRun([q], out, schema, "append")
 
 
-def emitted_rows(agg: DataFrame, mode: str, out: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:
+def emitted_rows(
+    agg: DataFrame,
+    mode: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamRun:
     """Start ``agg`` in ``mode`` and keep every batch's emitted rows, labelled by batch id."""
-    q = runner.start_batches(agg, out, checkpoint, mode, trigger)
+    q = runner.start_batches(agg, out, checkpoint, mode, trigger, state_partitions=state_partitions)
     return StreamRun([q], out, runner.batch_schema(agg), "append")
 
 
@@ -269,13 +281,16 @@ def output_modes(
     out_root: str,
     checkpoint_root: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> dict[str, StreamRun]:
     """Run the running count per key once per output mode (``update``, ``complete``) and keep what
     each batch emits. ``streams`` maps a mode to its own reading of the same source."""
     runs = {}
     for mode, stream in streams.items():
         agg = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        runs[mode] = emitted_rows(agg, mode, f"{out_root}/{mode}", f"{checkpoint_root}/{mode}", trigger)
+        runs[mode] = emitted_rows(
+            agg, mode, f"{out_root}/{mode}", f"{checkpoint_root}/{mode}", trigger, state_partitions
+        )
     return runs
 
 

@@ -110,6 +110,9 @@ def concat_by_key(
 ) -> DataFrame:
     """One string per key: the first value, ``first_sep``, then ``sep`` and each later value, in order.
 
+    With the default separators the values success, fail, request give ``success_@fail@request``; a null
+    value is written as ``null_text``.
+
     ``order`` gives the row order within a key. ``chunk`` must not decrease along that order (for example
     the hour of an arrival time); each (key, chunk) part is built by its own task and the parts are then
     joined in chunk order, so one busy key is spread over many tasks.

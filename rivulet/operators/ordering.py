@@ -17,9 +17,15 @@ from rivulet.session import checkpoint_root
 
 
 def sort_with_position(df: DataFrame, order: Sequence[Column], pos: str = "pos", pos_type: str = "bigint") -> DataFrame:
-    """The rows of ``df`` in ``order``, each with its 1-based position in that order."""
+    """The rows of ``df`` in ``order``, each with its 1-based position in that order.
+
+    Rows tied on ``order`` get consecutive positions in no particular order. A row id is the last sort
+    key, so the range partitioner can split even one sort value that fills a third of the table over
+    several tasks.
+    """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    with_id = df.withColumn("_row", F.monotonically_increasing_id())
+    ordered = with_id.orderBy(*order, F.col("_row")).drop("_row").checkpoint(eager=True)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_pid"),

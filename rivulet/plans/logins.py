@@ -79,6 +79,7 @@ def key_logins_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.key_by(_logins(spark, data_dir), "name", F.lit(1))
 
 
+# The login statuses and their numeric codes.
 STATUS_LABELS = [("success", 1), ("fail", 2), ("request", 3)]
 
 LITERAL_STATUS_LABELS_SQL = """

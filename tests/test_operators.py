@@ -199,3 +199,11 @@ def test_on_error_modes(spark):
     assert [r.line_id for r in records.on_error(parsed, "drop").collect()] == [1]
     with pytest.raises(Exception, match="does not parse: broken"):
         records.on_error(parsed, "fail").collect()
+
+
+def test_sort_with_position_splits_one_hot_value(spark):
+    # A third of the rows share one sort value; positions stay exact.
+    df = spark.range(0, 3000, numPartitions=6).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("v"))
+    got = sorted((r.pos, r.v) for r in ordering.sort_with_position(df, [F.col("v").asc()]).collect())
+    values = sorted(7 if i % 3 == 0 else i for i in range(3000))
+    assert got == [(i + 1, v) for i, v in enumerate(values)]

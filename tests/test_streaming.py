@@ -67,3 +67,22 @@ def test_update_mode_emits_only_changed_rows(spark, scratch):
         got[mode] = sorted((r.batch_id, r.name, r.n) for r in jobs.batch_rows(spark, run).collect())
     assert got["update"] == [(0, "a", 2), (0, "b", 1), (1, "a", 3), (1, "c", 1)]
     assert got["complete"] == [(0, "a", 2), (0, "b", 1), (1, "a", 3), (1, "b", 1), (1, "c", 1)]
+
+
+def test_watermark_in_sql_on_the_same_column_drops_the_late_row(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    parsed = jobs.parse_logins(folder_stream(spark, landing, LOGIN_FEED_SCHEMA), fraction=False)
+    run = jobs.window_metric_sql(
+        parsed, "late_logins", f"{scratch}/out", f"{scratch}/ck", "30 seconds",
+        watermark="10 seconds", mode="update", trigger={"processingTime": "100 milliseconds"},
+    )
+    q = run.queries[0]
+    try:
+        for n, time in enumerate(["2024-03-01 10:34:40", "2024-03-01 10:34:29", "2024-03-01 10:34:30"]):
+            _land(spark, landing, n, [(n, "a", time, "success", "2024-03-01 12:00:00")])
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    final = run.result(spark).collect()
+    assert [(r.window_start.strftime("%H:%M:%S"), r.name, r.n) for r in final] == [("10:34:30", "a", 2)]

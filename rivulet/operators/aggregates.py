@@ -66,6 +66,7 @@ def count_filtered_by_key(df: DataFrame, keys: str | Sequence[str], condition: C
 
 
 def sum_by_key(df: DataFrame, keys: str | Sequence[str], value: str, name: str = "total") -> DataFrame:
+    """Sum of the non-null values per key; null for a key whose values are all null."""
     return df.groupBy(*_cols(keys)).agg(F.sum(value).alias(name))
 
 

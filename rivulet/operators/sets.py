@@ -40,8 +40,10 @@ def subtract_all_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
+    """SQL ``EXCEPT``: distinct left rows that are not on the right."""
     return left.subtract(right)
 
 
 def except_all(left: DataFrame, right: DataFrame) -> DataFrame:
+    """SQL ``EXCEPT ALL``: each right row removes one copy from the left."""
     return left.exceptAll(right)

@@ -65,6 +65,7 @@ SUM_SCORE_BY_NAME_SQL = "SELECT name, sum(score) AS total FROM exam_scores GROUP
 
 
 def sum_score_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the non-null scores of each name."""
     return agg.sum_by_key(_scores(spark, data_dir), "name", "score")
 
 
@@ -74,6 +75,7 @@ MEAN_SCORE_BY_NAME_SQL = (
 
 
 def mean_score_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the non-null scores of each name, with how many scores it is over."""
     return agg.avg_by_key(_scores(spark, data_dir), "name", "score")
 
 
@@ -91,6 +93,7 @@ LARGE_COUNT_BY_NAME_SQL = "SELECT name, count(*) AS n FROM exam_scores GROUP BY
 
 
 def large_count_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per name, repeats and null scores included."""
     return agg.count_by_key(_scores(spark, data_dir), "name")
 
 
@@ -108,6 +111,7 @@ COUNT_SCORE_VALUES_SQL = "SELECT score, count(*) AS n FROM exam_scores GROUP BY
 
 
 def count_score_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each score value occurs; null is a value of its own."""
     return agg.count_by_value(_scores(spark, data_dir).select("score"))
 
 
@@ -115,6 +119,7 @@ DISTINCT_SCORES_SQL = "SELECT DISTINCT name, subject, score FROM exam_scores"
 
 
 def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct (name, subject, score) once; null equals null."""
     return _scores(spark, data_dir).distinct()
 
 
@@ -124,6 +129,7 @@ PROJECT_SCORES_SQL = "SELECT name, score FROM exam_scores"
 
 
 def project_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and score of every row; only those two columns are read."""
     return _scores(spark, data_dir).select("name", "score")
 
 
@@ -133,6 +139,7 @@ MAP_SCORES_SQL = (
 
 
 def map_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row with score + 1 and score * 3 added."""
     s = F.col("score")
     return _scores(spark, data_dir).select("name", "subject", "score", (s + 1).alias("plus_one"), (s * 3).alias("times_three"))
 

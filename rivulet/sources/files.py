@@ -15,6 +15,7 @@ from rivulet.sources.tables import SCORE_SCHEMA
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a Parquet table; ``overwrite`` replaces it, ``append`` adds files."""
     df.write.mode(mode).parquet(path)
 
 
@@ -65,6 +66,7 @@ def write_scores(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Read a score table with its schema fixed."""
     return spark.read.schema(SCORE_SCHEMA).parquet(path)
 
 

@@ -62,6 +62,7 @@ LOAN_SCHEMA = T.StructType(
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -117,6 +117,7 @@ def batch_schema(df: DataFrame) -> T.StructType:
 
 
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """Every emitted row of a ``start_batches`` sink, with its ``batch_id``."""
     return spark.read.schema(schema).parquet(out)
 
 

@@ -111,21 +111,24 @@ def replay_watermark_counts(
     The feed is cut into micro-batches of ``batch_seconds`` length by arrival time. The watermark in force for a
     batch is the largest event time of all earlier batches minus ``delay_seconds``; a row is dropped when
     its window ends at or before that watermark. This is the result a stream with that trigger would
-    produce, computed as one distributed job: the per-batch maxima form a table with one row per batch,
-    which is all the running maximum needs.
+    produce, computed as one distributed job over one scan: the per-batch maxima form a table with one
+    row per batch, which is all the running maximum needs.
     """
     k = _cols(keys)
     rows = df.where(F.col(event_ts).isNotNull()).select(
         *k, event_ts, epoch_floor(arrival_ts, batch_seconds).alias("_batch"), F.window(event_ts, size).alias("_w")
     )
-    per_batch = rows.groupBy("_batch").agg(F.max(event_ts).alias("_max"))
+    # One scan: rows collapse to (batch, window, key) with their count and latest event time. Whether a
+    # row is dropped depends only on its batch and window, so the rest works on these compact rows.
+    cells = rows.groupBy("_batch", "_w", *k).agg(F.count(_one()).alias("_n"), F.max(event_ts).alias("_max"))
+    per_batch = cells.groupBy("_batch").agg(F.max("_max").alias("_max"))
     earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         "_batch",
         (F.max("_max").over(earlier) - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("_mark"),
     )
-    kept = rows.join(marks, "_batch").where(F.col("_mark").isNull() | (F.col("_w.end") > F.col("_mark")))
-    counted = kept.groupBy("_w", *k).agg(F.count(_one()).alias(name))
+    kept = cells.join(marks, "_batch").where(F.col("_mark").isNull() | (F.col("_w.end") > F.col("_mark")))
+    counted = kept.groupBy("_w", *k).agg(F.sum("_n").alias(name))
     return counted.select(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *k, name
     )

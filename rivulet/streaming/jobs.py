@@ -319,3 +319,23 @@ def each_batch(
         .start()
     )
     return StreamRun([q], out, T.StructType([]), "append")
+
+
+def arrival_window_counts(
+    stream: DataFrame,
+    keys: Sequence[str],
+    out: str,
+    checkpoint: str,
+    size: str = "20 seconds",
+    slide: str = "10 seconds",
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamRun:
+    """Every ``slide``, rows per key over the last ``size`` of arrival (processing) time, live.
+
+    Rows are stamped with the time they are read; a watermark on that stamp closes each window once the
+    stream has moved past it, so state holds only the open windows.
+    """
+    stamped = stream.withColumn("arrived", F.current_timestamp())
+    agg = window_counts(stamped, "arrived", keys, size, slide, watermark="0 seconds")
+    return metric(agg, out, checkpoint, "update", ["window_start", *keys], trigger, state_partitions=state_partitions)

@@ -86,3 +86,14 @@ def test_watermark_in_sql_on_the_same_column_drops_the_late_row(spark, scratch):
         q.stop()
     final = run.result(spark).collect()
     assert [(r.window_start.strftime("%H:%M:%S"), r.name, r.n) for r in final] == [("10:34:30", "a", 2)]
+
+
+def test_arrival_windows_count_every_row_in_two_windows(spark, scratch):
+    rows = [(i, name, "t", "s", "2024-03-01 10:00:00") for i, name in enumerate("aabcd")]
+    _land(spark, f"{scratch}/landing", 0, rows)
+    stream = folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA)
+    run = jobs.arrival_window_counts(stream, ["name"], f"{scratch}/out", f"{scratch}/ck").wait(600)
+    got = {}
+    for r in run.result(spark).collect():
+        got[r.name] = got.get(r.name, 0) + r.n
+    assert got == {"a": 4, "b": 2, "c": 2, "d": 2}

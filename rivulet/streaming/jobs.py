@@ -208,14 +208,14 @@ def picked_up_lines(stream_of_text: DataFrame, out: str, checkpoint: str, trigge
     from the file's splits (see ``sources.files.number_lines``).
     """
     tagged = stream_of_text.select(
-        F.col("_metadata.file_name").alias("file"),
+        F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("name")).alias("file"),
         F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")).alias("_split"),
         "value",
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(batch.withColumn("_mid", F.monotonically_increasing_id()))
-        rows = numbered.select(F.col("file").alias("file_name"), F.col("line_no").cast("int"), "value")
+        rows = numbered.select(F.col("file.name").alias("file_name"), F.col("line_no").cast("int"), "value")
         rows.write.mode("overwrite").parquet(f"{out}/{runner.BATCH_ID}={batch_id}")
 
     q = (

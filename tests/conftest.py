@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -18,7 +17,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="rivulet-test-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("rivulet-tests")
@@ -27,10 +25,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Jobs keep their tables under the session's spark.checkpoint.dir; only when it is unset does the
+    # library pick a temporary folder of its own.
     yield session
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans.loans import with_application_time
+from rivulet.plans.loans import phone_calendar_day, with_application_time
 from rivulet.session import new_run_dir
 from rivulet.sources.tables import LOAN_SCHEMA, LOGIN_FEED_SCHEMA, LOGINS, LOANS, TEXT
 from rivulet.streaming import jobs
@@ -108,6 +108,17 @@ def loan_phone_frequency(spark: SparkSession, data_dir: str, size: str = "1 seco
     return _loan_frequency(spark, data_dir, ["phone_no"], "loan_phone_frequency", size)
 
 
+def loan_phone_calendar_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications per phone number and calendar day, kept up to date as the feed streams.
+
+    A calendar day is a derived key without a watermark, so its state is never freed; a long-running
+    deployment counts watermarked windows instead and rolls them up to days.
+    """
+    out, ck = _run(spark, "loan_phone_calendar_day_stream")
+    loans = table_stream(spark, data_dir, LOANS, LOAN_SCHEMA)
+    return jobs.metric(phone_calendar_day(loans), out, ck, "update", ["day", "phone_no"]).wait().result(spark)
+
+
 def loan_user_phone_frequency(spark: SparkSession, data_dir: str, size: str = "1 second") -> DataFrame:
     """Loan applications per applicant and phone number in windows of application time."""
     return _loan_frequency(spark, data_dir, ["user_id", "phone_no"], "loan_user_phone_frequency", size)

@@ -19,6 +19,7 @@ CASES = [
     (feeds.login_fan_out, logins.TUMBLING_LOGIN_COUNT_SQL),
     (feeds.loan_phone_frequency, loans.LOAN_PHONE_FREQUENCY_SQL),
     (feeds.loan_user_phone_frequency, loans.LOAN_USER_PHONE_FREQUENCY_SQL),
+    (feeds.loan_phone_calendar_day_stream, loans.LOAN_PHONE_CALENDAR_DAY_SQL),
 ]
 
 

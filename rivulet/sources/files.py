@@ -115,7 +115,14 @@ def read_text_lines(spark: SparkSession, path: str, group: str | None = None, gr
         reader = reader.schema(f"value string, {group} {group_type}")
     raw = reader.load(path)
     file_key = F.col(group) if group else F.col("_metadata.file_path")
-    split = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    path = F.col("_metadata.file_path")
+    # Part files are ordered by their task number (wider than five digits past 99,999 tasks), then path.
+    part_no = F.regexp_extract(path, r"/part-(\d+)[^/]*$", 1)
+    split = F.struct(
+        F.when(part_no != "", part_no.cast("bigint")).alias("part"),
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+    )
     tagged = raw.select(
         file_key.alias("file"),
         split.alias("_split"),

@@ -1,7 +1,8 @@
 """Repeatable random samples.
 
-Both samplers are seeded, so the same seed over the same input gives the same rows. Rows are drawn
-individually, so two identical rows are two independent draws.
+Both samplers are seeded: the same seed over the same input, read with the same split settings, gives the
+same rows (each task seeds its generator from the seed and its partition). Rows are drawn individually,
+so two identical rows are two independent draws; a sample keyed on row content could not do that.
 """
 
 from __future__ import annotations

@@ -182,11 +182,12 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
 def csv_to_parquet(spark: SparkSession, csv_path: str, table: str, schema: T.StructType, quarantine: str) -> DataFrame:
     """Convert CSV files to a Parquet table (replacing it), sending lines that do not fit to a quarantine.
 
-    The CSV is read once with the corrupt-record column and written once, split by whether it parsed.
+    Each output reads the CSV with the corrupt-record column: the table gets the rows that fit, with the
+    schema's columns only, and the quarantine the others, with their text in ``_corrupt_record`` (Spark
+    refuses a raw CSV query that reads that column alone).
     """
     rows = read_csv(spark, csv_path, schema, keep_corrupt=True)
-    checked = rows.withColumn("ok", F.col(CORRUPT).isNull())
-    checked.write.mode("overwrite").partitionBy("ok").parquet(quarantine)
-    good = spark.read.schema(checked.schema).parquet(quarantine).where(F.col("ok"))
-    good.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(table)
+    names = [f.name for f in schema.fields]
+    rows.where(F.col(CORRUPT).isNull()).select(*names).write.mode("overwrite").parquet(table)
+    rows.where(F.col(CORRUPT).isNotNull()).write.mode("overwrite").parquet(quarantine)
     return spark.read.schema(schema).parquet(table)

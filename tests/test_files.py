@@ -23,9 +23,9 @@ def test_csv_with_inferred_types(spark, scratch):
 def test_csv_to_parquet_quarantines_lines_that_do_not_fit(spark, scratch):
     # Made-up score lines; the second one is deliberately damaged.
     _write(f"{scratch}/s.csv", "name,subject,score\na,math,92\nb,math,eighty\nc,english,85.5\n")
-    table = files.csv_to_parquet(spark, f"{scratch}/s.csv", f"{scratch}/table", SCORE_SCHEMA, f"{scratch}/checked")
+    table = files.csv_to_parquet(spark, f"{scratch}/s.csv", f"{scratch}/table", SCORE_SCHEMA, f"{scratch}/quarantine")
     assert sorted(tuple(r) for r in table.collect()) == [("a", "math", 92.0), ("c", "english", 85.5)]
-    bad = spark.read.parquet(f"{scratch}/checked").where(~F.col("ok")).select(files.CORRUPT).collect()
+    bad = spark.read.parquet(f"{scratch}/quarantine").select(files.CORRUPT).collect()
     assert [r[0] for r in bad] == ["b,math,eighty"]
 
 

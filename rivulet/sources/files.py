@@ -35,12 +35,11 @@ def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwr
     """Write one directory per value of ``column``.
 
     With ``dynamic`` an overwrite replaces only the partitions present in ``df`` and leaves the others;
-    without it the whole table is replaced. Rows are range-partitioned on the column (then the others)
-    first, so each task writes one or two partitions and a very large partition is still spread over
-    several tasks.
+    without it the whole table is replaced. The rows are rebalanced on the column first: each task
+    writes few partitions, and adaptive execution splits a very large partition over several tasks and
+    merges small ones toward the target file size, without a sampling pass.
     """
-    others = [c for c in df.columns if c != column]
-    writer = df.repartitionByRange(column, *others).write.mode(mode).partitionBy(column)
+    writer = df.hint("rebalance", column).write.mode(mode).partitionBy(column)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -207,3 +207,24 @@ def test_sort_with_position_splits_one_hot_value(spark):
     got = sorted((r.pos, r.v) for r in ordering.sort_with_position(df, [F.col("v").asc()]).collect())
     values = sorted(7 if i % 3 == 0 else i for i in range(3000))
     assert got == [(i + 1, v) for i, v in enumerate(values)]
+
+
+def _split_like_word_count(line: str) -> list[str]:
+    """Split on single spaces, dropping trailing empty tokens; an empty line is one empty token."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokens_match_a_plain_split_on_random_lines(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = [" ", " ", "a", "b", "\t", "　", ",", "É"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    got = {r.i: r.t for r in df.select("i", space_tokens("value").alias("t")).collect()}
+    assert all(got[i] == _split_like_word_count(v) for i, v in enumerate(lines))

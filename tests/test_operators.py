@@ -228,3 +228,19 @@ def test_tokens_match_a_plain_split_on_random_lines(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     got = {r.i: r.t for r in df.select("i", space_tokens("value").alias("t")).collect()}
     assert all(got[i] == _split_like_word_count(v) for i, v in enumerate(lines))
+
+
+def test_trails_match_a_direct_build_on_random_rows(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", None]), t, rng.choice(["success", "fail", None, "ok "])) for t in rng.sample(range(10000), 600)]
+    df = spark.createDataFrame(rows, "name string, t int, status string")
+    for width in (1, 7, 100000):
+        out = agg.concat_by_key(df, "name", "status", ["t"], F.floor(F.col("t") / width))
+        got = {r.name: (r.trail, r.n) for r in out.collect()}
+        want = {}
+        for name in {r[0] for r in rows}:
+            statuses = ["null" if s is None else s for _, _, s in sorted(r for r in rows if r[0] == name)]
+            want[name] = (statuses[0] + "_" + "".join("@" + s for s in statuses[1:]), len(statuses))
+        assert got == want

@@ -97,3 +97,29 @@ def test_arrival_windows_count_every_row_in_two_windows(spark, scratch):
     for r in run.result(spark).collect():
         got[r.name] = got.get(r.name, 0) + r.n
     assert got == {"a": 4, "b": 2, "c": 2, "d": 2}
+
+
+def test_text_lines_pass_through_unchanged(spark, scratch):
+    from rivulet.streaming.sources import line_stream
+
+    landing = f"{scratch}/lines"
+    os.makedirs(landing)
+    with open(f"{landing}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write("first line\n\n  spaced  \n")
+    run = jobs.passthrough(line_stream(spark, "text", path=landing), f"{scratch}/out", f"{scratch}/ck").wait(600)
+    assert sorted(r.value for r in run.result(spark).collect()) == ["", "  spaced  ", "first line"]
+
+
+def test_per_batch_sql_inside_each_micro_batch(spark, scratch):
+    from rivulet.plans.logins import per_batch_login_sql
+
+    landing = f"{scratch}/landing"
+    _land(spark, landing, 0, [(1, "a", "t", "s", "2024-03-01 10:00:00"), (2, "a", "t", "s", "2024-03-01 10:00:00")])
+    _land(spark, landing, 1, [(3, "b", "t", "s", "2024-03-01 10:00:00")])
+    for n, stamp in ((0, 1_000_000), (1, 2_000_000)):
+        for f in os.listdir(f"{landing}/b{n:03d}"):
+            os.utime(f"{landing}/b{n:03d}/{f}", (stamp, stamp))
+    stream = folder_stream(spark, landing, LOGIN_FEED_SCHEMA, max_files=1)
+    run = jobs.each_batch(stream, per_batch_login_sql, f"{scratch}/out", f"{scratch}/ck").wait(600)
+    got = sorted((r.batch_id, r.name, r.n) for r in spark.read.parquet(run.out).collect())
+    assert got == [(0, "a", 2), (1, "b", 1)]

@@ -184,6 +184,17 @@ def large_score_lookup(spark: SparkSession, data_dir: str, name: str = LOOKUP_NA
     return _scores(spark, data_dir).where(F.col("name") == F.lit(name))
 
 
+def lookup_in_csv(spark: SparkSession, csv_path: str, name: str = LOOKUP_NAME) -> DataFrame:
+    """Every row of one student name from a score table stored as CSV files with a header.
+
+    The column types are inferred from the data (one extra pass over the files); the filter then applies
+    to each row as it is parsed.
+    """
+    from rivulet.sources.files import read_csv
+
+    return read_csv(spark, csv_path).where(F.col("name") == F.lit(name)).select("name", "subject", "score")
+
+
 # -- sorts and top-k ----------------------------------------------------------------------------
 
 SORT_SCORES_SQL = """

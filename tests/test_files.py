@@ -75,3 +75,12 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, scratch):
         spark.conf.set(key, previous)
     assert splits > 1
     assert got == [(i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_csv_lookup_matches_the_name_exactly(spark, scratch):
+    # Made-up score rows with look-alike names.
+    _write(f"{scratch}/s.csv", 'name,subject,score\nqinrui,math,90\n"qinrui ",math,80\nQINRUI,math,70\n,math,60\nqinrui,english,\n')
+    from rivulet.plans.scores import lookup_in_csv
+
+    got = sorted((r.name, r.subject, r.score) for r in lookup_in_csv(spark, f"{scratch}/s.csv").collect())
+    assert got == [("qinrui", "english", None), ("qinrui", "math", 90.0)]

@@ -84,3 +84,12 @@ def test_csv_lookup_matches_the_name_exactly(spark, scratch):
 
     got = sorted((r.name, r.subject, r.score) for r in lookup_in_csv(spark, f"{scratch}/s.csv").collect())
     assert got == [("qinrui", "english", None), ("qinrui", "math", 90.0)]
+
+
+def test_rewriting_a_group_replaces_only_its_folder(spark, scratch):
+    first = spark.createDataFrame([("g1", 1, "a"), ("g1", 2, "b"), ("g2", 3, "c")], "grp string, line_id long, value string")
+    files.write_text_groups(first, f"{scratch}/t", "grp", [F.col("line_id")])
+    retry = spark.createDataFrame([("g1", 1, "a"), ("g1", 2, "b")], "grp string, line_id long, value string")
+    files.write_text_groups(retry, f"{scratch}/t", "grp", [F.col("line_id")])
+    back = files.read_text_lines(spark, f"{scratch}/t", group="grp")
+    assert sorted((r.file, r.line_no, r.value) for r in back.collect()) == [("g1", 1, "a"), ("g1", 2, "b"), ("g2", 1, "c")]

@@ -143,25 +143,40 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[
 def _candidates(blocks: DataFrame, percent: int, first_only: bool) -> DataFrame:
     """Candidate pairs of sets in each block; ``first_only``: one partner for each set, else other groups only."""
 
-    def search(shingles, ids, groups, sizes, points):
+    def search(table):
+        """Row numbers (low, high) of candidates; small blocks are compared together, large ones by a tree."""
+        shingles, ids, groups, sizes, places = (table.column(k).to_numpy() for k in range(5))
+        points = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, GROUPS)
+        left = sizes - places
+
+        def possible(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Pairs of different groups that can still share enough from this shingle on, in their common order.
+
+            A pair that links passes this in the block of its first common shingle, so later blocks may drop it.
+            """
+            enough = (100 + percent) * np.minimum(left[low], left[high]) >= percent * (sizes[low] + sizes[high])
+            keep = enough & (groups[low] != groups[high])
+            return low[keep], high[keep]
+
         edges = np.flatnonzero(np.diff(shingles)) + 1
-        for begin, end in zip([0, *edges.tolist()], [*edges.tolist(), len(shingles)]):
-            own = slice(begin, end)
-            if end - begin < 2 or (groups[own] == groups[begin]).all():
-                continue
-            low, high = [], []
-            for query, other in tree_pairs(points[own], sizes[own], percent):
-                apart = groups[own][query] != groups[own][other]
-                low.append(ids[own][other[apart]])
-                high.append(ids[own][query[apart]])
-            if not low:
-                continue
-            low, high = np.concatenate(low), np.concatenate(high)
-            if first_only:
-                order = np.lexsort((low, high))
-                keep = order[np.unique(high[order], return_index=True)[1]]
-                low, high = low[keep], high[keep]
-            yield low, high
+        begins, ends = np.append(0, edges), np.append(edges, len(shingles))
+        large = ends - begins > _LEAF
+        small = np.repeat(~large, ends - begins)
+        for step in range(1, _LEAF):
+            low = np.flatnonzero((shingles[:-step] == shingles[step:]) & small[:-step]) if step < len(shingles) else []
+            if not len(low):
+                break
+            low, high = possible(low, low + step)
+            for begin in range(0, len(low), 1 << 14):
+                x, y = low[begin : begin + (1 << 14)], high[begin : begin + (1 << 14)]
+                shared = np.minimum(points[x], points[y]).sum(1, dtype=np.int64)
+                lacking = np.minimum(sizes[x] - points[x].sum(1, dtype=np.int64), sizes[y] - points[y].sum(1, dtype=np.int64))
+                good = (100 + percent) * (shared + lacking) >= percent * (sizes[x] + sizes[y])
+                yield x[good], y[good]
+        for begin, end in zip(begins[large].tolist(), ends[large].tolist()):
+            if (groups[begin:end] != groups[begin]).any():
+                for query, other in tree_pairs(points[begin:end], sizes[begin:end], percent):
+                    yield possible(other + begin, query + begin)
 
     def blocks_of(batches):
         """Batches cut only between blocks; a block is held while its rows arrive."""
@@ -180,14 +195,16 @@ def _candidates(blocks: DataFrame, percent: int, first_only: bool) -> DataFrame:
         for table in blocks_of(batches):
             if not len(table):
                 continue
-            shingles, ids, groups, sizes = (table.column(k).to_numpy() for k in range(4))
-            points = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(-1, GROUPS)
-            found = list(search(shingles, ids, groups, sizes, points))
-            if found:
-                both = np.unique(np.stack([np.concatenate(c) for c in zip(*found)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["low", "high"])
-
-    rows = blocks.select("shingle", "set_id", "group_id", "n_shingles", "point")
+            low, high = (np.concatenate(c) for c in zip((np.zeros(0, np.int64),) * 2, *search(table)))
+            if first_only:
+                order = np.lexsort((low, high))
+                keep = order[np.unique(high[order], return_index=True)[1]]
+                low, high = low[keep], high[keep]
+            ids = table.column(1).to_numpy()
+            both = np.unique(np.stack([ids[low], ids[high]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["low", "high"])
+
+    rows = blocks.select("shingle", "set_id", "group_id", "n_shingles", "place", "point")
     dealt = rows.repartition("shingle").sortWithinPartitions("shingle", "set_id")
     return dealt.mapInArrow(pairs, "low long, high long").distinct()
 
@@ -232,9 +249,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         ),
         "shingle_set_classes",
     )
-    members = sets.select("set_id", F.explode("rare").alias("shingle"))
-    shared = members.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("n > 1")
-    shared = stored(shared.select("shingle", "set_id").join(sets.select("set_id", "n_shingles", "point"), "set_id"), "blocks")
+    members = sets.select("set_id", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
+    # A member stays only if the next smaller or larger set of its block is near enough in size to link.
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles")
+    near_smaller = 100 * F.lag("n_shingles").over(by_size) >= percent * F.col("n_shingles")
+    near_larger = 100 * F.col("n_shingles") >= percent * F.lead("n_shingles").over(by_size)
+    shared = members.withColumn("near", F.coalesce(near_smaller, F.lit(False)) | F.coalesce(near_larger, F.lit(False)))
+    shared = shared.where("near").select("shingle", "set_id", F.col("place").cast("long").alias("place"))
+    shared = stored(shared.join(sets.select("set_id", "n_shingles", "point"), "set_id"), "blocks")
 
     first = _candidates(shared.withColumn("group_id", F.col("set_id")), percent, first_only=True)
     links = stored(_verified(docs, stored(first, "pairs"), words, percent), "links")

@@ -18,7 +18,7 @@ def space_tokens(line: Column | str) -> Column:
     white space, case and punctuation stay inside tokens.
     """
     v = _col(line)
-    trimmed = F.regexp_replace(v, " +$", "")
+    trimmed = F.rtrim(v)
     return (
         F.when(v == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))
@@ -27,9 +27,9 @@ def space_tokens(line: Column | str) -> Column:
 
 
 def integer_text(text: Column | str) -> Column:
-    """Read text as an integer after trimming white space; null when it is not a plain integer."""
+    """Read text as an integer after trimming white space; null when it is not a plain integer or too large."""
     t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    return F.when(t.rlike(r"^[+-]?\d{1,9}$"), t.cast("int"))
+    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int"))
 
 
 def inclusive_range(start: Column | str, stop: Column | str) -> Column:

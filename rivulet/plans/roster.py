@@ -59,8 +59,12 @@ FROM exam_scores e RIGHT JOIN students s ON e.name = s.name
 
 def scores_right_join_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching pairs plus every roster student without scores; name is always the student's."""
+    # An inner join and the rest apart: Spark splits a very busy name in an inner join, not in a right one.
     roster = _students(spark, data_dir).select("name", "student_no", "class")
-    return joins.join_by_key(_scores(spark, data_dir), roster, "name", "right").select(*PAIR_COLUMNS)
+    scores = _scores(spark, data_dir)
+    pairs = joins.join_by_key(scores, roster, "name", "inner").select(*PAIR_COLUMNS)
+    rest = joins.anti_join_by_key(roster, scores.select("name").distinct(), "name")
+    return pairs.unionByName(rest, allowMissingColumns=True)
 
 
 SCORES_WITHOUT_ROSTER_SQL = """

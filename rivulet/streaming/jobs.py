@@ -31,7 +31,7 @@ class StreamRun:
     mode: str
     keys: list[str] = field(default_factory=list)
 
-    def wait(self, timeout_s: float = 1800) -> StreamRun:
+    def wait(self, timeout_s: float | None = None) -> StreamRun:
         runner.wait_all(self.queries, timeout_s)
         return self
 
@@ -53,7 +53,7 @@ def metric(
 ) -> StreamRun:
     """Start an aggregating stream whose batches go to ``out``; ``keys`` identify a result row.
 
-    ``state_partitions`` sets how many partitions hold the aggregation state (default: one per core).
+    ``state_partitions`` sets how many partitions hold the aggregation state (default: the session's shuffle partitions).
     A stream of many small batches over a small state runs faster with few.
     """
     q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions)

@@ -6,7 +6,7 @@ metric is then read back with ``final_state``: the last batch in complete mode,
 update mode, every row in append mode. Nothing is collected on the driver.
 
 Starting a query returns its handle at once; waiting is a separate call, so several queries can share
-one source and run together. Every wait has a timeout and stops its queries when it ends.
+one source and run together. A wait stops its queries when it ends.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ def start_with_state_settings(spark: SparkSession, start, state_partitions: int
     """Call ``start()`` with the state settings a stateful query fixes in its checkpoint when it first
     starts, then restore the session.
 
-    - ``spark.sql.shuffle.partitions``: the state partition count; by default one per core of the
-      cluster, rather than whatever the session holds.
+    - ``spark.sql.shuffle.partitions``: the state partition count; by default the session's setting, as a
+      cluster that grows on demand may have few cores when the stream starts.
     - The state store: RocksDB with changelog checkpoints, unless the session names a provider. It keeps
       state off the JVM heap and spills to local disk, so large state does not have to fit in memory.
     """
-    wanted = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    wanted = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     if spark.conf.get(STATE_PROVIDER, None) is None:
         wanted[STATE_PROVIDER] = ROCKSDB
         wanted[ROCKSDB_CHANGELOG] = "true"
@@ -92,16 +92,16 @@ def start_files(
     return _trigger(writer, trigger).start()
 
 
-def wait_all(queries: Iterable[StreamingQuery], timeout_s: float = 1800) -> None:
+def wait_all(queries: Iterable[StreamingQuery], timeout_s: float | None = None) -> None:
     """Wait for every query to finish its available input, then stop all of them.
 
-    Raises if a query failed or did not finish within the timeout.
+    Raises if a query failed or, where ``timeout_s`` is given, did not finish within it.
     """
     queries = list(queries)
     try:
         for q in queries:
             finished = q.awaitTermination(timeout_s)
-            if not finished:
+            if timeout_s is not None and not finished:
                 raise TimeoutError(f"stream {q.name or q.id} did not finish in {timeout_s} s")
             if q.exception() is not None:
                 raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
@@ -121,6 +121,13 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(out)
 
 
+def last_batch(spark: SparkSession, out: str) -> int | None:
+    """The newest batch of a ``start_batches`` sink, by its folder's name, so that no batch is read for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/{BATCH_ID}=*")
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return max((int(f.getPath().getName().rpartition("=")[2]) for f in found or []), default=None)
+
+
 def final_state(
     spark: SparkSession,
     out: str,
@@ -138,8 +145,8 @@ def final_state(
     if mode == "append":
         return rows.select(*values)
     if mode == "complete":
-        last = rows.agg(F.max(BATCH_ID).alias("_last"))
-        return rows.join(last, rows[BATCH_ID] == last["_last"]).select(*values)
+        last = last_batch(spark, out)
+        return rows.where(F.col(BATCH_ID) == F.lit(last)).select(*values)
     if mode == "update":
         latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_ID))
         return rows.groupBy(*keys).agg(latest.alias("_row")).select(*[F.col("_row")[c].alias(c) for c in values])

@@ -10,6 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rivulet.sources.tables import table_path
+
+#: Files this much older than the newest one still count; Spark would skip them after a week.
+MAX_FILE_AGE = "36500d"
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
 
 def table_stream(
     spark: SparkSession,
@@ -18,15 +30,18 @@ def table_stream(
     schema: T.StructType | str,
     max_files: int | None = 1000,
 ) -> DataFrame:
-    """Read the table file ``<data_dir>/<table>.parquet`` as a stream.
+    """Read the table ``<data_dir>/<table>.parquet``, a file or a folder of part files, as a stream.
 
-    A stream source must be a folder, so the folder of tables is watched with a file-name filter. At most
-    ``max_files`` files go into one micro-batch, so a large backlog is taken in bounded steps.
+    A stream source must be a folder, so for a single file the folder of tables is watched with a file-name
+    filter. At most ``max_files`` files go into one micro-batch, so a large backlog is taken in bounded steps.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir.rstrip("/"))
+    path = table_path(data_dir, table)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir.rstrip("/"))
 
 
 def folder_stream(
@@ -38,7 +53,7 @@ def folder_stream(
     **options: str,
 ) -> DataFrame:
     """Watch a landing folder (and its subfolders) for new files of one format."""
-    reader = spark.readStream.format(fmt).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(fmt).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if schema is not None:
         reader = reader.schema(schema)
     if max_files:

@@ -1,4 +1,4 @@
-"""Worked examples: small inputs with known answers for the score report, joins and stream metrics."""
+"""Small cases with answers worked out by hand, each built for one rule of the reports and stream metrics."""
 
 from __future__ import annotations
 
@@ -6,117 +6,41 @@ import os
 
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import integer_text
 from rivulet.operators import aggregates as agg
 from rivulet.operators import windows, words
+from rivulet.plans import feeds
 from rivulet.plans.loans import frequency, phone_calendar_day
 from rivulet.plans.logins import per_batch_login_sql
-from rivulet.sources.tables import LOGIN_FEED_SCHEMA
 from rivulet.streaming import jobs
-from rivulet.streaming.sources import folder_stream
-
-SCORES = [
-    ("dxd", "chinese", 85.5), ("dxd", "math", 80.0), ("lh", "chinese", 67.0), ("lh", "math", 92.0),
-    ("xs", "math", 79.5), ("xs", "english", 98.5), ("zp", "english", 75.0),
-]
-# Made-up roster: the four scored students plus four without scores; two rows share a student number.
-STUDENTS = [
-    (1, "dxd", 15, "3"), (2, "lh", 16, "3"), (3, "xs", 15, "1"), (4, "zp", 17, "2"),
-    (5, "mm", 15, "3"), (5, "nn", 16, "1"), (6, "oo", 18, "2"), (7, "pp", 15, "4"),
-]
-
-
-def test_subject_means(spark):
-    df = spark.createDataFrame(SCORES, "name string, subject string, score double")
-    got = {r.subject: round(r.mean, 4) for r in agg.avg_by_key(df, "subject", "score").collect()}
-    assert got == {"chinese": 76.25, "math": 83.8333, "english": 86.75}
-
-
-def test_class_three_join(spark):
-    scores = spark.createDataFrame(SCORES, "name string, subject string, score double")
-    roster = spark.createDataFrame(STUDENTS, "student_no bigint, name string, age bigint, class string")
-    joined = scores.join(roster.where(integer_text("class") == 3), "name")
-    assert sorted((r.name, r.subject) for r in joined.collect()) == [
-        ("dxd", "chinese"), ("dxd", "math"), ("lh", "chinese"), ("lh", "math")
-    ]
-
-
-def _arrivals(spark, batches):
-    rows = []
-    for b, names in enumerate(batches):
-        rows += [(name, f"2024-03-01 10:00:{10 * b + 1:02d}") for name in names]
-    return spark.createDataFrame(rows, "name string, arrival string").select("name", F.to_timestamp("arrival").alias("arrival_ts"))
-
-
-def test_two_batch_window_counts(spark):
-    df = _arrivals(spark, [["a", "a", "b", "c", "d"], ["a", "b", "b", "b", "c", "d", "d", "e", "f"]])
-    out = windows.window_counts(df, "arrival_ts", "name", "20 seconds", "10 seconds")
-    by_end = {}
-    for r in out.collect():
-        by_end.setdefault(r.window_end.strftime("%M:%S"), {})[r.name] = r.n
-    assert by_end == {
-        "00:10": {"a": 2, "b": 1, "c": 1, "d": 1},
-        "00:20": {"a": 3, "b": 4, "c": 2, "d": 3, "e": 1, "f": 1},
-        "00:30": {"a": 1, "b": 3, "c": 1, "d": 2, "e": 1, "f": 1},
-    }
-
-
-def test_per_batch_sql_count(spark):
-    df = _arrivals(spark, [["a", "a", "b"], ["b"]]).select(F.window("arrival_ts", "10 seconds").end.alias("batch_time"), "name")
-    got = sorted((r.batch_time.strftime("%M:%S"), r.name, r.n) for r in per_batch_login_sql(df).collect())
-    assert got == [("00:10", "a", 2), ("00:10", "b", 1), ("00:20", "b", 1)]
-
-
-def _land(spark, folder, n, rows):
-    df = spark.createDataFrame(rows, "name string, time string")
-    df = df.select(F.lit(n).cast("bigint").alias("login_id"), "name", "time", F.lit("success").alias("status"),
-                   F.current_timestamp().alias("arrival_ts"))
-    df.coalesce(1).write.parquet(f"{folder}/b{n:03d}")
 
 
-def _feed(spark, scratch, batches, build):
-    landing = f"{scratch}/landing"
-    os.makedirs(landing)
-    stream = jobs.parse_logins(folder_stream(spark, landing, LOGIN_FEED_SCHEMA))
-    run = build(stream)
-    q = run.queries[0]
-    try:
-        for n, rows in enumerate(batches):
-            _land(spark, landing, n, rows)
-            q.processAllAvailable()
-    finally:
-        q.stop()
-    return jobs.batch_rows(spark, run)
+def test_means_skip_nulls_but_keep_their_groups(spark):
+    rows = [("art", 10.0), ("art", None), ("art", 40.0), ("music", None), (None, 7.0)]
+    df = spark.createDataFrame(rows, "subject string, score double")
+    assert {r.subject: r.mean for r in agg.avg_by_key(df, "subject", "score").collect()} == {"art": 25.0, "music": None, None: 7.0}
 
 
-def test_tumbling_update_emits_changed_windows(spark, scratch):
-    batches = [[("a", "2024-03-01 10:34:40")], [("a", "2024-03-01 10:34:40")], [("c", "2024-03-02 09:00:05")]]
-    rows = _feed(spark, scratch, batches, lambda s: jobs.window_metric(
-        s, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds", mode="update",
-        trigger={"processingTime": "100 milliseconds"}))
-    got = sorted((r.batch_id, r.window_start.strftime("%d %H:%M:%S"), r.name, r.n) for r in rows.collect())
-    assert got == [(0, "01 10:34:30", "a", 1), (1, "01 10:34:30", "a", 2), (2, "02 09:00:00", "c", 1)]
+def test_an_arrival_on_a_border_belongs_to_the_later_windows(spark):
+    # 40-second windows every 20 seconds: an arrival at :20 is in the windows from :00 and from :20.
+    df = spark.createDataFrame([("kim", "20"), ("kim", "59")], "name string, s string")
+    df = df.select("name", F.to_timestamp(F.concat(F.lit("2023-11-20 05:00:"), "s")).alias("arrival_ts"))
+    out = windows.window_counts(df, "arrival_ts", "name", "40 seconds", "20 seconds").collect()
+    assert sorted((r.window_start.strftime("%M:%S"), r.n) for r in out) == [("00:00", 1), ("00:20", 2), ("00:40", 1)]
 
 
-def test_sliding_complete_grows_by_three_windows_per_new_time(spark, scratch):
-    batches = [[("a", "2024-03-01 10:34:40")], [("b", "2024-03-01 10:35:41")], [("b", "2024-03-01 10:35:41")],
-               [("a", "2024-03-02 10:34:40")]]
-    rows = _feed(spark, scratch, batches, lambda s: jobs.window_metric(
-        s, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds", "10 seconds", mode="complete",
-        trigger={"processingTime": "100 milliseconds"}))
-    per_batch = rows.groupBy("batch_id").count().orderBy("batch_id").collect()
-    assert [r["count"] for r in per_batch] == [3, 6, 6, 9]
-    first = sorted(r.window_start.strftime("%M:%S") for r in rows.where("batch_id = 0").collect())
-    assert first == ["34:20", "34:30", "34:40"]
+def test_per_batch_sql_keeps_batches_apart(spark):
+    df = spark.createDataFrame([(1, "lea"), (2, "lea"), (2, "lea"), (2, "tom")], "batch_time int, name string")
+    assert sorted(tuple(r) for r in per_batch_login_sql(df).select("batch_time", "name", "n").collect()) == [
+        (1, "lea", 1), (2, "lea", 2), (2, "tom", 1)
+    ]
 
 
-def test_phone_frequency_per_second(spark):
-    # Made-up applications: one phone twice in the same second, another in the next second.
-    rows = [("1", "u1", "p", "2024-03-01 10:35:20"), ("2", "u1", "p", "2024-03-01 10:35:20"), ("3", "u2", "q", "2024-03-01 10:35:21")]
-    df = spark.createDataFrame(rows, "appl_id string, user_id string, phone_no string, appl_time string")
-    assert sorted((r.phone_no, r.opt_times) for r in frequency(df, ["phone_no"]).collect()) == [("p", 2), ("q", 1)]
-    days = phone_calendar_day(df).collect()
-    assert sorted((str(r.day), r.phone_no, r.opt_times) for r in days) == [("2024-03-01", "p", 2), ("2024-03-01", "q", 1)]
+def test_phone_metrics_cut_at_seconds_and_days(spark):
+    # Made-up applications around midnight: one phone on both sides of it, twice in its last second.
+    times = ["2023-11-20 23:59:59", "2023-11-20 23:59:59", "2023-11-21 00:00:00"]
+    df = spark.createDataFrame([(str(i), "u", "555", t) for i, t in enumerate(times)], "appl_id string, user_id string, phone_no string, appl_time string")
+    assert sorted(r.opt_times for r in frequency(df, ["phone_no"]).collect()) == [1, 2]
+    assert sorted((str(r.day), r.opt_times) for r in phone_calendar_day(df).collect()) == [("2023-11-20", 2), ("2023-11-21", 1)]
 
 
 def test_each_batch_counts_words_per_batch(spark, scratch):
@@ -129,11 +53,21 @@ def test_each_batch_counts_words_per_batch(spark, scratch):
     )
     q = run.queries[0]
     try:
-        for n, text in enumerate(["a b a\n", "a c\n"]):
+        for n, text in enumerate(["tea milk tea tea\n", "milk\nmilk sugar\n"]):
             with open(f"{landing}/f{n}.txt", "w", encoding="utf-8") as fh:
                 fh.write(text)
             q.processAllAvailable()
     finally:
         q.stop()
     got = spark.read.parquet(f"{scratch}/out").collect()
-    assert sorted((r.batch_id, r.word, r.n) for r in got) == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
+    assert sorted((r.batch_id, r.word, r.n) for r in got) == [(0, "milk", 1), (0, "tea", 3), (1, "milk", 2), (1, "sugar", 1)]
+
+
+def test_streams_read_tables_stored_as_part_files(spark, sf_small, scratch):
+    for table in ("logins", "loan_applications", "text_lines"):
+        spark.read.parquet(f"{sf_small}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (
+        feeds.running_login_count, feeds.running_login_sql, feeds.running_word_count, feeds.tumbling_login_count,
+        feeds.sliding_login_count, feeds.login_window_grains, feeds.loan_phone_frequency, feeds.stream_parse_logins,
+    ):
+        assert job(spark, scratch).exceptAll(job(spark, sf_small)).count() == 0, job.__name__

@@ -158,24 +158,58 @@ def test_json_parse_types_members_one_by_one(spark):
 
 def test_samples_are_repeatable_and_bounded(spark):
     df = spark.range(0, 20000).select(F.col("id"), (F.col("id") % 3).alias("g"))
-    first = sampling.sample_fraction(df, 0.5, 7)
+    first = sampling.sample_fraction(df, 0.5, 7, ["id"])
     n = first.count()
     assert abs(n - 10000) <= 4 * math.sqrt(0.25 * 20000)
-    assert sorted(r.id for r in first.collect()) == sorted(r.id for r in sampling.sample_fraction(df, 0.5, 7).collect())
-    picked = sampling.sample_n(df, 50, 7).collect()
+    assert sorted(r.id for r in first.collect()) == sorted(r.id for r in sampling.sample_fraction(df, 0.5, 7, ["id"]).collect())
+    picked = sampling.sample_n(df, 50, 7, ["id"]).collect()
     assert len(picked) == 50 and len({r.id for r in picked}) == 50
-    assert sampling.sample_n(df.limit(10), 50, 7).count() == 10
+    assert sampling.sample_n(df.limit(10), 50, 7, ["id"]).count() == 10
 
 
 def test_replay_drops_rows_of_closed_windows(spark):
-    # One event per hourly batch: 10:34:40 then 10:34:29 (window closed) then 10:34:30 (still open).
-    rows = [("a", "2024-03-01 10:34:40", "2024-03-01 10:34:41"), ("a", "2024-03-01 10:34:29", "2024-03-01 11:00:01"),
-            ("a", "2024-03-01 10:34:30", "2024-03-01 12:00:01")]
-    df = spark.createDataFrame(rows, "name string, time string, arrival string").select(
-        "name", wall_clock_ts("time").alias("event_ts"), wall_clock_ts("arrival").alias("arrival_ts")
+    # Windows of a minute, 20 s of patience. Batch 2 starts with the watermark at 06:15:30, so the window that
+    # ended at 06:15:00 is closed and the one ending at 06:16:00 still takes rows.
+    events = [("kim", "06:15:50", "07"), ("kim", "06:14:58", "08"), ("kim", "06:15:02", "08"), ("lea", "06:15:31", "09")]
+    df = spark.createDataFrame(events, "name string, time string, hour string").select(
+        "name",
+        wall_clock_ts(F.concat(F.lit("2023-11-20 "), "time")).alias("event_ts"),
+        wall_clock_ts(F.concat(F.lit("2023-11-20 "), "hour", F.lit(":05:00"))).alias("arrival_ts"),
     )
-    got = windows.replay_watermark_counts(df, "event_ts", "arrival_ts", "name", "30 seconds", 10).collect()
-    assert [(r.window_start.strftime("%M:%S"), r.n) for r in got] == [("34:30", 2)]
+    got = windows.replay_watermark_counts(df, "event_ts", "arrival_ts", "name", "1 minute", 20).collect()
+    assert sorted((r.name, r.window_start.strftime("%H:%M"), r.n) for r in got) == [("kim", "06:15", 2), ("lea", "06:15", 1)]
+
+
+def test_tokens_before_a_final_line_terminator_stay(spark):
+    df = spark.createDataFrame([("a  \r",), ("b \n",), ("c  ",)], "value string")
+    assert [r[0] for r in df.select(space_tokens("value")).collect()] == [["a", "", "\r"], ["b", "\n"], ["c"]]
+
+
+def test_integer_text_takes_any_number_of_digits(spark):
+    df = spark.createDataFrame([("0000000003",), (" 00000000000012 ",), ("99999999999",)], "c string")
+    assert [r[0] for r in df.select(integer_text("c")).collect()] == [3, 12, None]
+
+
+def test_json_lines_with_more_than_one_object_do_not_parse(spark):
+    # Made-up lines, all but the first deliberately damaged.
+    lines = ['{"name":"a","score":1}', '{"name":"a"} junk', '{"name":"a"}{"name":"b"}', '{"name":"a"},{"name":"b"}', '{"name":"a"', "null"]
+    df = spark.createDataFrame([(i, "x.json", v) for i, v in enumerate(lines)], "line_id long, file_name string, value string")
+    assert [r.ok for r in records.parse_json_scores(df).orderBy("line_id").collect()] == [True] + 5 * [False]
+
+
+def test_file_samples_do_not_depend_on_splits(spark, sf_mid):
+    def drawn():
+        table = spark.read.parquet(f"{sf_mid}/exam_scores.parquet")
+        half = sampling.sample_fraction(table, 0.5, 3)
+        return sorted(map(str, sampling.sample_n(table, 50, 3).collect())), half.groupBy("subject").count().orderBy("subject").collect()
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = drawn()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        assert drawn() == whole and len(whole[0]) == 50
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_text_lines_round_trip_with_numbers(spark, scratch):

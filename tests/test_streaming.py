@@ -30,13 +30,14 @@ def test_watermark_drops_rows_of_closed_windows_fed_step_by_step(spark, scratch)
     )
     q = run.queries[0]
     try:
-        for n, time in enumerate(["2024-03-01 10:34:40", "2024-03-01 10:34:29", "2024-03-01 10:34:30"]):
-            _land(spark, landing, n, [(n, "a", time, "success", "2024-03-01 12:00:00")])
+        # After the first row the watermark is 21:07:05, which closes the window 21:06:30 to 21:07:00 only.
+        for n, (name, time) in enumerate([("ida", "21:07:15"), ("ida", "21:06:41"), ("tom", "21:07:01"), ("tom", "21:07:29")]):
+            _land(spark, landing, n, [(n, name, f"2023-11-20 {time}", "success", "2023-11-20 22:00:00")])
             q.processAllAvailable()
     finally:
         q.stop()
     final = run.result(spark).collect()
-    assert [(r.window_start.strftime("%H:%M:%S"), r.name, r.n) for r in final] == [("10:34:30", "a", 2)]
+    assert sorted((r.window_start.strftime("%H:%M:%S"), r.name, r.n) for r in final) == [("21:07:00", "ida", 1), ("21:07:00", "tom", 2)]
 
 
 def test_running_count_does_not_depend_on_batching(spark, scratch):
@@ -79,13 +80,14 @@ def test_watermark_in_sql_on_the_same_column_drops_the_late_row(spark, scratch):
     )
     q = run.queries[0]
     try:
-        for n, time in enumerate(["2024-03-01 10:34:40", "2024-03-01 10:34:29", "2024-03-01 10:34:30"]):
-            _land(spark, landing, n, [(n, "a", time, "success", "2024-03-01 12:00:00")])
+        # After the first row the watermark is 21:07:05, which closes the window 21:06:30 to 21:07:00 only.
+        for n, (name, time) in enumerate([("ida", "21:07:15"), ("ida", "21:06:41"), ("tom", "21:07:01"), ("tom", "21:07:29")]):
+            _land(spark, landing, n, [(n, name, f"2023-11-20 {time}", "success", "2023-11-20 22:00:00")])
             q.processAllAvailable()
     finally:
         q.stop()
     final = run.result(spark).collect()
-    assert [(r.window_start.strftime("%H:%M:%S"), r.name, r.n) for r in final] == [("10:34:30", "a", 2)]
+    assert sorted((r.window_start.strftime("%H:%M:%S"), r.name, r.n) for r in final) == [("21:07:00", "ida", 1), ("21:07:00", "tom", 2)]
 
 
 def test_arrival_windows_count_every_row_in_two_windows(spark, scratch):

@@ -23,8 +23,8 @@ from rivulet.llm.encoding import encoded_rows, read_tokenizer
 from rivulet.llm.storage import stored
 
 Pattern = tuple[int, ...]
-#: Share of the fractional plan that is fixed; what remains is dense enough for best fit to fill sequences.
-FIXED_SHARE = 0.5
+#: Shares of the fractional plan to fix in turn; the rest must stay dense enough for best fit to fill sequences.
+FIXED_SHARES = (0.5, 0.2, 0.05)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -135,15 +135,25 @@ def _best_fit(left: np.ndarray, plan: dict[Pattern, int]) -> None:
 
 
 def sequence_plan(counts: np.ndarray) -> dict[Pattern, int]:
-    """How many sequences to fill with each pattern so that all ``counts`` pieces have a place."""
+    """How many sequences to fill with each pattern so that all ``counts`` pieces have a place.
+
+    The share of the fractional plan that leads to the fewest sequences is taken.
+    """
+    single = counts.copy()
+    single[-1] = 0
+    fractional = fractional_plan(single)
+    return min((_rounded(counts, fractional, share) for share in FIXED_SHARES), key=lambda plan: sum(plan.values()))
+
+
+def _rounded(counts: np.ndarray, fractional: dict[Pattern, float], share: float) -> dict[Pattern, int]:
     left = counts.astype(np.int64).copy()
     plan: dict[Pattern, int] = {}
     full = len(counts) - 1
     if left[full]:
         plan[(full,)], left[full] = int(left[full]), 0
-    for pattern, amount in sorted(fractional_plan(left).items(), key=lambda p: (-sum(p[0]), -p[1], p[0])):
+    for pattern, amount in sorted(fractional.items(), key=lambda p: (-sum(p[0]), -p[1], p[0])):
         need = Counter(pattern)
-        times = min(int(amount * FIXED_SHARE), *(int(left[length]) // n for length, n in need.items()))
+        times = min(int(amount * share), *(int(left[length]) // n for length, n in need.items()))
         if times and sum(pattern) == full:
             plan[pattern] = plan.get(pattern, 0) + times
             for length, n in need.items():

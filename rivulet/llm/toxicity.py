@@ -141,7 +141,7 @@ def train_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_terms: int =
     features = np.zeros((len(rows), len(terms)), np.float32)
     for i, row in enumerate(rows):
         features[i, row.terms] = 1
-    fixed = np.array([r.votes for r in rows], np.float64).reshape(len(rows), -1)
+    fixed = np.array([r.votes for r in rows], np.float64).reshape(len(rows), len(lexicons) + len(patterns))
     votes = np.hstack([fixed, features])
     toxic = np.array([r.toxic for r in rows], np.float64)
     posterior = posterior_labels(votes, votes.T @ toxic + 0.1, votes.T @ (1 - toxic) + 0.1)

@@ -84,6 +84,17 @@ http://health-service.example.org/vaccination
 https://travel.example.net/de/alps/huts
 http://chess-club.example.com/results
 https://engineering.example.org/blog/caching
+http://garden-club.example.com/tools
+https://city-council.example.net/meetings
+http://river-trust.example.org/walking-routes
+https://green-energy.example.com/research
+http://book-reviews.example.net/novels
+https://local-news.example.org/sports
+http://bike-routes.example.com/maps
+https://small-theatre.example.net/programme
+http://science-fair.example.org/projects
+https://mountain-guide.example.com/huts
+http://family-history.example.net/archive
 http://parliament.example.net/debates/2023
 """.split()
 
@@ -164,7 +175,7 @@ def train_url_model(labelled: DataFrame) -> UrlModel:
     return UrlModel(weights, bias)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, url: str = "url", threshold: float = 0.6) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, url: str = "url", threshold: float = 0.5) -> DataFrame:
     """Add host, path, rule, verdict (allow or block) and score (the model's) to the rows of ``pages``.
 
     The longest fitting rule decides; without one, the model blocks from ``threshold``. A null url or one

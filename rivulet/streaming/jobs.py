@@ -19,6 +19,7 @@ from rivulet.operators import words
 from rivulet.operators.windows import grain_counts, window_counts
 from rivulet.sources.files import number_lines
 from rivulet.streaming import runner
+from rivulet.streaming.sources import folder_stream
 
 
 @dataclass
@@ -201,14 +202,17 @@ def fan_out(
     return windowed, raw
 
 
-def picked_up_lines(stream_of_text: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:
+def picked_up_lines(
+    stream_of_text: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, name: str = "_metadata.file_name"
+) -> StreamRun:
     """Lines of newly landed text files with their file name and line number, each file read once.
 
     ``stream_of_text`` is a text folder stream; within each micro-batch the lines are numbered per file
-    from the file's splits (see ``sources.files.number_lines``).
+    from the file's splits (see ``sources.files.number_lines``). ``name`` is the column that names a file,
+    for example the partition column of a folder for each file.
     """
     tagged = stream_of_text.select(
-        F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("name")).alias("file"),
+        F.struct(F.col("_metadata.file_path").alias("path"), F.col(name).alias("name")).alias("file"),
         F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")).alias("_split"),
         "value",
     )
@@ -268,10 +272,7 @@ def typed_csv_counts(
 
     A field that does not fit its declared type reads as null; the row still counts.
     """
-    reader = spark.readStream.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.option("recursiveFileLookup", "true").csv(folder)
+    stream = folder_stream(spark, folder, schema, "csv", max_files, header="false", mode="PERMISSIVE")
     return running_counts(stream, keys, out, checkpoint, trigger)
 
 

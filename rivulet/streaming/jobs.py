@@ -57,7 +57,8 @@ def metric(
     ``state_partitions`` sets how many partitions hold the aggregation state (default: the session's shuffle partitions).
     A stream of many small batches over a small state runs faster with few.
     """
-    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions)
+    keep = runner.COMPLETE_RESULTS if mode == "complete" else None
+    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions, keep)
     return StreamRun([q], out, runner.batch_schema(agg), mode, list(keys))
 
 

@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_ID = "batch_id"
+#: Complete results kept: the last one counts, the others give readers time to finish.
+COMPLETE_RESULTS = 5
 
 
 def _trigger(writer, trigger: dict | None):
@@ -64,11 +66,20 @@ def start_batches(
     trigger: dict | None = None,
     name: str | None = None,
     state_partitions: int | None = None,
+    keep: int | None = None,
 ) -> StreamingQuery:
-    """Run ``df`` as a stream, writing each micro-batch's emitted rows to ``<out>/batch_id=<n>``."""
+    """Run ``df`` as a stream, writing each micro-batch's emitted rows to ``<out>/batch_id=<n>``.
+
+    With ``keep`` only that many of the newest batches stay; older ones that this call wrote are removed.
+    """
+    written: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_ID}={batch_id}")
+        written.append(f"{out}/{BATCH_ID}={batch_id}")
+        batch.write.mode("overwrite").parquet(written[-1])
+        while keep and len(written) > keep:
+            old = batch.sparkSession._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(batch.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
 
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rivulet.plans import landing
 from rivulet.sources import files
 from rivulet.sources.tables import SCORE_SCHEMA
 
@@ -93,3 +94,23 @@ def test_rewriting_a_group_replaces_only_its_folder(spark, scratch):
     files.write_text_groups(retry, f"{scratch}/t", "grp", [F.col("line_id")])
     back = files.read_text_lines(spark, f"{scratch}/t", group="grp")
     assert sorted((r.file, r.line_no, r.value) for r in back.collect()) == [("g1", 1, "a"), ("g1", 2, "b"), ("g2", 1, "c")]
+
+
+def test_score_files_split_into_table_and_quarantine(spark, scratch):
+    # Made-up records: each bad one breaks another rule.
+    good_csv, bad_csv = ["ann , art,7", '"bo",, 8.5 ', ",music,", "cy,art,"], ["dee,art", "eli,art,1,retake", "fay,art,eighty", "gus,art,1e1", "hal,art,NaN"]
+    good_json = ['{"name":"ann ","subject":"art","score":7}', '{"score":8.5,"x":[1]}', '{"name":null,"subject":"art","score":null}', '{"name":"a","name":"b"}']
+    bad_json = ['{"name":"ann"', '{"score":"7"}', '{"name":5}', '{"name":"a"} x', "[1]"]
+    for kind, lines in (("csv", ["name,subject,score", *good_csv, "", *bad_csv]), ("json", [*good_json, " ", *bad_json])):
+        with open(f"{scratch}/scores.{kind}", "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    got = landing.csv_files_to_scores(spark, f"{scratch}/scores.csv", f"{scratch}/a", f"{scratch}/bad_csv")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("ann ", " art", 7.0), ('"bo"', None, 8.5), (None, "music", None), ("cy", "art", None)], key=str
+    )
+    assert sorted(r.raw for r in spark.read.parquet(f"{scratch}/bad_csv").collect()) == bad_csv
+    got = landing.json_files_to_scores(spark, f"{scratch}/scores.json", f"{scratch}/b", f"{scratch}/bad_json")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [("ann ", "art", 7.0), (None, None, 8.5), (None, "art", None), ("b", None, None)], key=str
+    )
+    assert sorted(r.raw for r in spark.read.parquet(f"{scratch}/bad_json").collect()) == sorted(bad_json)

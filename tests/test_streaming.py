@@ -53,6 +53,15 @@ def test_running_count_does_not_depend_on_batching(spark, scratch):
     assert results[0] == results[1] == results[2] == [("a", 3), ("b", 3), ("c", 2), ("d", 1)]
 
 
+def test_complete_results_keep_the_newest_only(spark, scratch):
+    for n in range(7):
+        _land(spark, f"{scratch}/landing", n, [(n, "a" if n % 2 else "a ", "t", "s", "2024-03-01 10:00:00")])
+    stream = folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA, max_files=1)
+    run = jobs.running_counts(stream, ["name"], f"{scratch}/out", f"{scratch}/ck").wait(600)
+    assert sorted(os.listdir(f"{scratch}/out")) == [f"batch_id={n}" for n in range(2, 7)]
+    assert sorted((r.name, r.n) for r in run.result(spark).collect()) == [("a", 3), ("a ", 4)]
+
+
 def test_update_mode_emits_only_changed_rows(spark, scratch):
     landing = f"{scratch}/landing"
     _land(spark, landing, 0, [(1, "a", "t", "s", "2024-03-01 10:00:00"), (2, "a", "t", "s", "2024-03-01 10:00:00"), (3, "b", "t", "s", "2024-03-01 10:00:00")])

@@ -103,11 +103,16 @@ class Merges:
         """Merge step by step: the earliest merge first, the leftmost of equals."""
         vocabulary = self.proposed
         parts = [vocabulary[c] for c in word[:-1]] + [vocabulary[word[-1] + self.end]]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(p, _NEVER), i) for i, p in enumerate(zip(parts, parts[1:])))
-            if rank == _NEVER:
-                break
+        rank_of, never = self.ranks.get, len(self.ranks)
+        ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (rank := min(ranks)) < never:
+            at = ranks.index(rank)
             parts[at : at + 2] = [self.merged[parts[at], parts[at + 1]]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), never)
+            if at < len(ranks):
+                ranks[at] = rank_of((parts[at], parts[at + 1]), never)
         return parts
 
     def encode(self, words: list[str]) -> list[list[int]]:

@@ -237,7 +237,7 @@ def watermark_login_count(spark: SparkSession, data_dir: str, size: str = "30 se
 
     Event times must be exact ``yyyy-MM-dd HH:mm:ss``. The watermark in force for a batch is the
     largest event time of the earlier batches minus the allowed lateness; rows whose window has closed
-    are dropped. The live form of this metric is ``streaming.jobs.watermarked_counts``.
+    are dropped. The live form of this metric is ``streaming.jobs.window_metric``.
     """
     parsed = parsed_logins(spark, data_dir, fraction=False)
     return replay_watermark_counts(parsed, "event_ts", "arrival_ts", "name", size, delay_seconds)

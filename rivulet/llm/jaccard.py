@@ -9,6 +9,10 @@ another. Only pairs that survive the bound are verified on their whole shingle s
 Documents with equal sets count as one throughout. The first search links each set with one partner in a
 block; the second looks only for pairs whose ends are not yet in one group. So a group of many near copies
 costs about one pair for each member, and no link between different groups is lost.
+
+A crowded block is cut into chunks, and pairs of chunks are searched as parts of their own. The first search
+compares every chunk with one of them, which is a sample of the block. The second compares all chunks, save
+those of the block's largest group with each other.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ _LEAF = 24
 #: Counters for how common shingles are; their number is fixed, so the table never grows with the corpus.
 _COUNTERS = 1 << 18
 _PART = 1 << 12
+#: About how many sets a chunk of a crowded block holds.
+_CHUNK = 1 << 12
+#: Candidate pairs held before they are passed on.
+_PAIRS = 1 << 20
 
 
 def _counters(shingles: np.ndarray) -> np.ndarray:
@@ -106,13 +114,15 @@ def _may_link(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarr
     return (100 + percent) * (shared + lacking) >= percent * np.add.outer(size_a, size_b)
 
 
-def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tree_pairs(
+    points: np.ndarray, sizes: np.ndarray, percent: int, inside: np.ndarray, queries: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of row numbers (queries, others) that the bound cannot rule out, leaf by leaf.
 
-    The tree halves its points at the median of the size or the most spread coordinate. A query enters a
+    Each row of ``queries`` is compared with the rows of ``inside`` before it. The tree halves its points at the median of the size or the most spread coordinate. A query enters a
     subtree only if its minima with the subtree's largest coordinates and smallest size allow a link.
     """
-    stack = [(np.arange(len(sizes)), np.arange(len(sizes)))]
+    stack = [(inside, queries)] if len(inside) else []
     while stack:
         inside, queries = stack.pop()
         low = sizes[inside].min()
@@ -140,13 +150,49 @@ def tree_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[
         stack += [(inside[order[:half]], queries), (inside[order[half:]], queries)]
 
 
+def _chunked(rows: DataFrame) -> DataFrame:
+    """Rows once for each part they are compared in, with the part as ``block`` and their ``side`` there.
+
+    Each of the first ``open`` of a block's ``chunks`` meets itself and every other chunk; the later ones do not
+    meet each other. Where two chunks meet, the earlier has side 0 and the later side 1; sets of one side are not
+    compared. A chunk that meets itself has side 2.
+    """
+    last = F.when(F.col("chunk") < F.col("open"), F.col("chunks")).otherwise(F.col("open")) - 1
+    met = rows.where("open > 0").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    part = F.xxhash64("shingle", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    side = F.when(F.col("chunk") == F.col("other"), 2).otherwise((F.col("chunk") > F.col("other")).cast("int"))
+    return met.withColumn("block", F.when(F.col("chunks") == 1, F.col("shingle")).otherwise(part)).withColumn("side", side)
+
+
+def _largest_group_last(labelled: DataFrame) -> DataFrame:
+    """Cut crowded blocks anew, so that the sets of their largest group fill the chunks that do not meet each other."""
+    groups = labelled.where("chunks > 1").groupBy("shingle", "group_id").agg(F.count(F.lit(1)).alias("n"))
+    blocks = groups.groupBy("shingle").agg(F.max(F.struct("n", "group_id")).alias("top"), F.sum("n").alias("n"))
+    blocks = blocks.select(
+        "shingle",
+        F.col("top.group_id").alias("largest"),
+        F.ceil((F.col("n") - F.col("top.n")) / _CHUNK).alias("others"),
+        F.ceil(F.col("top.n") / _CHUNK).alias("own"),
+    )
+    rows = labelled.drop("chunk", "chunks", "open").join(stored(blocks, "crowded_blocks"), "shingle", "left")
+    dealt = F.xxhash64("set_id", "shingle")
+    in_largest = F.col("others") + F.pmod(dealt, F.col("own"))
+    chunk = F.when(F.col("group_id") == F.col("largest"), in_largest).otherwise(F.pmod(dealt, F.greatest("others", F.lit(1))))
+    return rows.select(
+        *labelled.drop("chunk", "chunks", "open").columns,
+        F.coalesce(chunk, F.lit(0)).alias("chunk"),
+        F.coalesce(F.col("others") + F.col("own"), F.lit(1)).alias("chunks"),
+        F.coalesce("others", F.lit(1)).alias("open"),
+    )
+
+
 def _candidates(blocks: DataFrame, percent: int, first_only: bool) -> DataFrame:
     """Candidate pairs of sets in each block; ``first_only``: one partner for each set, else other groups only."""
 
     def search(table):
         """Row numbers (low, high) of candidates; small blocks are compared together, large ones by a tree."""
-        shingles, ids, groups, sizes, places = (table.column(k).to_numpy() for k in range(5))
-        points = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, GROUPS)
+        parts, groups, sizes, places, sides = (table.column(k).to_numpy() for k in (0, 2, 3, 4, 5))
+        points = np.frombuffer(b"".join(table.column(6).to_pylist()), np.uint8).reshape(-1, GROUPS)
         left = sizes - places
 
         def possible(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,12 +204,12 @@ def _candidates(blocks: DataFrame, percent: int, first_only: bool) -> DataFrame:
             keep = enough & (groups[low] != groups[high])
             return low[keep], high[keep]
 
-        edges = np.flatnonzero(np.diff(shingles)) + 1
-        begins, ends = np.append(0, edges), np.append(edges, len(shingles))
+        edges = np.flatnonzero(np.diff(parts)) + 1
+        begins, ends = np.append(0, edges), np.append(edges, len(parts))
         large = ends - begins > _LEAF
         small = np.repeat(~large, ends - begins)
         for step in range(1, _LEAF):
-            low = np.flatnonzero((shingles[:-step] == shingles[step:]) & small[:-step]) if step < len(shingles) else []
+            low = np.flatnonzero((parts[:-step] == parts[step:]) & small[:-step]) if step < len(parts) else []
             if not len(low):
                 break
             low, high = possible(low, low + step)
@@ -175,7 +221,8 @@ def _candidates(blocks: DataFrame, percent: int, first_only: bool) -> DataFrame:
                 yield x[good], y[good]
         for begin, end in zip(begins[large].tolist(), ends[large].tolist()):
             if (groups[begin:end] != groups[begin]).any():
-                for query, other in tree_pairs(points[begin:end], sizes[begin:end], percent):
+                inside, queries = (np.flatnonzero(sides[begin:end] != side) for side in (1, 0))
+                for query, other in tree_pairs(points[begin:end], sizes[begin:end], percent, inside, queries):
                     yield possible(other + begin, query + begin)
 
     def blocks_of(batches):
@@ -191,21 +238,35 @@ def _candidates(blocks: DataFrame, percent: int, first_only: bool) -> DataFrame:
         if held:
             yield pa.Table.from_batches(held)
 
+    def batch_of(ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+        both = np.unique(np.sort([ids[low], ids[high]], axis=0), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["low", "high"])
+
     def pairs(batches):
         for table in blocks_of(batches):
             if not len(table):
                 continue
-            low, high = (np.concatenate(c) for c in zip((np.zeros(0, np.int64),) * 2, *search(table)))
-            if first_only:
-                order = np.lexsort((low, high))
-                keep = order[np.unique(high[order], return_index=True)[1]]
-                low, high = low[keep], high[keep]
             ids = table.column(1).to_numpy()
-            both = np.unique(np.stack([ids[low], ids[high]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["low", "high"])
-
-    rows = blocks.select("shingle", "set_id", "group_id", "n_shingles", "place", "point")
-    dealt = rows.repartition("shingle").sortWithinPartitions("shingle", "set_id")
+            if first_only:
+                rows = np.arange(len(ids))
+                partner = rows.copy()
+                for low, high in search(table):
+                    np.minimum.at(partner, high, low)
+                high = rows[partner < rows]
+                yield batch_of(ids, partner[high], high)
+                continue
+            held, count = [], 0
+            for found in search(table):
+                held.append(found)
+                count += len(found[0])
+                if count >= _PAIRS:
+                    yield batch_of(ids, *map(np.concatenate, zip(*held)))
+                    held, count = [], 0
+            if count:
+                yield batch_of(ids, *map(np.concatenate, zip(*held)))
+
+    rows = _chunked(blocks).select("block", "set_id", "group_id", "n_shingles", "place", "side", "point")
+    dealt = rows.repartition("block").sortWithinPartitions("block", "side", "set_id")
     return dealt.mapInArrow(pairs, "low long, high long").distinct()
 
 
@@ -250,19 +311,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "shingle_set_classes",
     )
     members = sets.select("set_id", "n_shingles", F.posexplode("rare").alias("place", "shingle"))
-    # A member stays only if the next smaller or larger set of its block is near enough in size to link.
-    by_size = Window.partitionBy("shingle").orderBy("n_shingles")
+    crowded = members.groupBy("shingle").agg(F.ceil(F.count(F.lit(1)) / _CHUNK).alias("chunks")).where("chunks > 1")
+    members = members.join(stored(crowded, "crowded_blocks"), "shingle", "left")
+    members = members.withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    members = members.withColumn("chunk", F.pmod(F.xxhash64("set_id", "shingle"), F.col("chunks"))).repartition("shingle", "chunk")
+    # A member stays only if the next smaller or larger set of its block is near enough in size to link. In a
+    # crowded block that set may be in another chunk, so all members stay.
+    by_size = Window.partitionBy("shingle", "chunk").orderBy("n_shingles")
     near_smaller = 100 * F.lag("n_shingles").over(by_size) >= percent * F.col("n_shingles")
     near_larger = 100 * F.col("n_shingles") >= percent * F.lead("n_shingles").over(by_size)
     shared = members.withColumn("near", F.coalesce(near_smaller, F.lit(False)) | F.coalesce(near_larger, F.lit(False)))
-    shared = shared.where("near").select("shingle", "set_id", F.col("place").cast("long").alias("place"))
+    shared = shared.where("near or chunks > 1")
+    shared = shared.select("shingle", "set_id", F.col("place").cast("long").alias("place"), "chunk", "chunks", F.lit(1).alias("open"))
     shared = stored(shared.join(sets.select("set_id", "n_shingles", "point"), "set_id"), "blocks")
 
     first = _candidates(shared.withColumn("group_id", F.col("set_id")), percent, first_only=True)
     links = stored(_verified(docs, stored(first, "pairs"), words, percent), "links")
     grouped = connected_components(links, "low", "high").toDF("set_id", "group_id")
     labelled = shared.join(grouped, "set_id", "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
-    rest = stored(_candidates(labelled, percent, first_only=False), "pairs")
+    rest = stored(_candidates(_largest_group_last(labelled), percent, first_only=False), "pairs")
     links = links.union(_verified(docs, rest, words, percent))
     grouped = connected_components(links, "low", "high").toDF("set_id", "group_id")
 

@@ -45,6 +45,36 @@ def test_similar_groups_match_brute_force(spark):
     assert jaccard.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_crowded_blocks_are_searched_in_parts(spark, monkeypatch):
+    """Two large groups of near copies and single texts share one passage; no part holds a whole block."""
+    rng = random.Random(5)
+    monkeypatch.setattr(jaccard, "_CHUNK", 30)
+    dealt = []
+    chunked = jaccard._chunked
+    monkeypatch.setattr(jaccard, "_chunked", lambda rows: dealt.append(chunked(rows)) or dealt[-1])
+    passage = [f"p{i}" for i in range(30)]
+    texts = []
+    for copies in (150, 60, *[1] * 12, 2, 2):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(8)]
+        for _ in range(copies):
+            near = passage + own
+            near[rng.randrange(35, 38)] = f"w{rng.randrange(10**6)}"
+            texts.append(" ".join(near))
+    rng.shuffle(texts)
+    sets = [{tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in map(str.split, texts)]
+    want = list(range(len(texts)))
+    for a in want[:]:
+        near = {want[b] for b in range(len(texts)) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+        want = [min(near) if group in near else group for group in want]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.similar_groups(docs, 3, 75).collect()}
+    assert got == dict(enumerate(want))
+    assert len(set(want)) > 10
+    for rows in dealt:
+        assert rows.where("chunks > 1").count()
+        assert rows.groupBy("block").count().agg({"count": "max"}).first()[0] <= 100
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = [(0, 1, None), (1, 1, [0.0] * 8), (2, 1, [1.0] * 7 + [float("nan")]), (3, None, [1.0] * 8), (4, 1, [None] + [1.0] * 7)]

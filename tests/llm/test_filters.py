@@ -27,6 +27,17 @@ def test_held_out_accuracy(spark, sf_mid):
     assert accuracy > 0.97 and kept > 0.98
 
 
+def test_listed_insults_and_rare_terms_count(spark):
+    """Signs that no or few training texts hold still reject a text. All texts are made up for the test."""
+    rows = [(f"plain words number {chr(97 + i % 26)}{chr(97 + i // 26)} here", 0) for i in range(500)]
+    rows += [(f"scum {chr(97 + i % 26)}{chr(97 + i // 26)} there", 1) for i in range(60)]
+    rows += [(f"grobzk {i}", 1) for i in range(3)]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    signs = ["ein dummkopf", "quel abruti", "qué gilipollas", "oh f**k", "just drop dead", "we hunt them", "a grobzk text"]
+    assert (model.score(signs) >= 0.5).all()
+    assert (model.score(["", "plain words", "we hunt deer", "go home"]) < 0.5).all()
+
+
 def test_classifiers_without_training_rows(spark):
     none = spark.createDataFrame([(None, 1, 1), ("x", None, None)], "text string, toxic int, quality int")
     docs = spark.createDataFrame([(1, None), (2, "")], "score int, text string")

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, embeddings, fingerprints, jaccard, licenses, packing, quality, records, toxicity, urls
+from rivulet.llm import bpe, collocations, embeddings, fingerprints, infill, jaccard, known_texts, licenses, packing
+from rivulet.llm import quality, records, toxicity, urls
 from rivulet.llm.encoding import default_tokenizer
-from rivulet.llm.storage import documents
+from rivulet.llm.storage import documents, stored
 
 URL_RULES = [
     urls.UrlRule("allow", "org"),
@@ -90,3 +91,25 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 85 % of their 4-word shingles."""
     return jaccard.similar_groups(documents(spark, data_dir), words=4, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, among those that occur 100 times."""
+    return collocations.collocations(collocations.frequent_phrases(documents(spark, data_dir), at_least=100), top=2000)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents of equal text; those up to the middle doc_id are the history that the others are looked up in."""
+    digests = known_texts.text_digests(documents(spark, data_dir))
+    (middle,) = digests.agg(F.percentile_approx("id", 0.5)).first()
+    earlier = F.coalesce(F.col("id") <= F.lit(middle), F.lit(False))
+    groups = known_texts.exact_groups(digests.where(~earlier), digests.where(earlier))
+    return groups.select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    )
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example; digests of the example and of the text rebuilt from it."""
+    framed = stored(infill.frame_texts(documents(spark, data_dir)), "framed_texts")
+    return infill.with_digests(infill.fill_in_middle(framed))

@@ -3,11 +3,12 @@
 A sample of the documents proposes frequent phrases. A full pass counts these and their negative border, the
 phrases that were not proposed although both of their parts were (all words but the last, all but the first). When
 a border phrase turns out to be frequent, longer phrases around it may have gone uncounted. A further pass then
-counts every phrase that what is known leaves possible, which closes the search. So the counts are exact whatever
-the sample held; a poor one only costs time.
+counts every phrase that what is known leaves possible, which closes the search. So no frequent phrase is missed
+whatever the sample held; a poor one only costs time.
 
-Proposals reach the tasks as a bitmap of fixed size. A bit that is set by chance makes a pass count more phrases
-than needed and changes no result.
+These passes count 64-bit hashes, which are far smaller than phrases. A last pass counts the frequent ones by their
+text. Between passes, phrases reach the tasks as a bitmap of fixed size. A bit that is set by chance makes a pass
+count more phrases than needed and changes no result.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 #: Size of the proposal bitmap: 2^27 bits are 16 MB. Spark builds it in chunks of 2^15 bits.
 FILTER_BITS = 27
 _CHUNK_BITS = 15
-_COUNTED = "lang string, phrase string, words int, n long, hash long, proposed boolean"
+_PHRASES = "lang string, phrase string, words int, n long"
 #: Parts of a language's phrases that are ranked separately before the best of all are.
 _RANKED_PARTS = 64
 
@@ -69,10 +70,13 @@ def _split_words(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray) -> _W
     return _Words(out, ends - sizes, ends, langs[text], (piece[1:] == piece[:-1]) & (text[1:] == text[:-1]))
 
 
-def _codes(values: pa.Array) -> tuple[np.ndarray, int]:
-    """Number the distinct values; returns each element's number and how many there are."""
-    coded = values.dictionary_encode()
-    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(coded.dictionary)
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct value the place of one occurrence, and how often it occurs."""
+    coded = pa.array(values).dictionary_encode()
+    number = coded.indices.to_numpy(zero_copy_only=False)
+    at = np.zeros(len(coded.dictionary), np.int64)
+    at[number] = np.arange(len(values))
+    return at, np.bincount(number, minlength=len(at))
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -87,78 +91,90 @@ def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
-def _slice_counts(words: _Words, names: list[str], longest: int, proposed, frequent) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that this pass must count, one batch for each number of words.
+def _word_hashes(words: _Words, names: list[str]) -> np.ndarray:
+    langs = np.array([zlib.crc32(n.encode()) for n in names], np.uint64)
+    return mixed(word_hashes(words.data, np.array([0, len(words.data)]), fold_case=False)[0] ^ langs[words.lang])
 
-    The rules for a phrase only look at its own hash and those of its parts, so all tasks and passes agree on
-    which phrases a pass with ``proposed`` counts. With ``frequent``, only phrases left out there are counted.
+
+def _levels(words: _Words, own: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each number of words, the hash of the phrase that begins at each word and whether it stays in one piece."""
+    hashes, linked = own, np.ones(len(own), bool)
+    yield 1, hashes, linked
+    for size in range(2, min(longest, len(own)) + 1):
+        hashes = mixed(hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + own[size - 1 :])
+        linked = linked[:-1] & words.joined[size - 2 :]
+        yield size, hashes, linked
+
+
+def _both(parts: np.ndarray) -> np.ndarray:
+    return parts[:-1] & parts[1:]
+
+
+def _hash_counts(words: _Words, own: np.ndarray, longest: int, proposed, frequent) -> pa.RecordBatch:
+    """Count the hashes of the phrases that this pass must count.
+
+    Without ``proposed`` these are all phrases, with it those whose parts were proposed, and with ``frequent`` too
+    those left out before whose parts may still be frequent. The rules look at hashes alone, so all tasks and passes
+    agree. ``open`` marks phrases that were not proposed and could be part of longer ones.
     """
-    lang_hash = np.array([zlib.crc32(n.encode()) for n in names], np.uint64)
-    own = mixed(word_hashes(words.data, np.array([0, len(words.data)]), fold_case=False)[0] ^ lang_hash[words.lang])
-    text = pa.Array.from_buffers(
-        pa.large_binary(), len(own),
-        [None, pa.py_buffer(np.append(words.starts, len(words.data)).astype(np.int64)), pa.py_buffer(words.data)],
-    )
-    word, _ = _codes(text)
-    word, distinct = _codes(pa.array(word * len(names) + words.lang))
-    code, hashes = word.copy(), own
-    counted = possible = np.ones(len(own), bool)
-    for size in range(1, longest + 1):
-        if size > 1:
-            hashes = mixed(hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + own[size - 1 :])
-            linked = linked[:-1] & words.joined[size - 2 :] if size > 2 else words.joined
-            counted = linked & in_sample[:-1] & in_sample[1:]
-            possible = linked & still[:-1] & still[1:]
+    chosen, unproposed = [], []
+    for size, hashes, linked in _levels(words, own, longest):
+        counted = linked if size == 1 or proposed is None else linked & _both(in_sample)
         in_sample = counted & _has(proposed, hashes) if proposed is not None else counted
-        still = possible & (~counted | _has(frequent, hashes)) if frequent is not None else possible
-        chosen = np.flatnonzero(possible if size > 1 else counted)
-        if size > 1:
-            code = code[:-1]
-            numbers, _ = _codes(pa.array(code[chosen] * distinct + word[chosen + size - 1]))
-            code[chosen] = numbers
-        chosen = chosen[~counted[chosen] if frequent is not None else counted[chosen]]
-        if not len(chosen):
-            continue
-        number, count = _codes(pa.array(code[chosen]))
-        at = np.zeros(count, np.int64)
-        at[number] = chosen
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(names).take(pa.array(words.lang[at])),
-                _spans(words.data, words.starts[at], words.ends[at + size - 1]).cast(pa.string()),
-                pa.array(np.full(count, size, np.int32)),
-                pa.array(np.bincount(number, minlength=count)),
-                pa.array(hashes[at].view(np.int64)),
-                pa.array(in_sample[at]),
-            ],
-            names=["lang", "phrase", "words", "n", "hash", "proposed"],
-        )
-
-
-def _pass(docs: DataFrame, longest: int, proposed: np.ndarray | None = None, frequent: np.ndarray | None = None) -> DataFrame:
-    """Count phrases over whole texts; see ``_slice_counts`` for which. Rows of 0 words hold all words of a language."""
+        wanted = counted
+        if frequent is not None:
+            possible = linked if size == 1 else linked & _both(still)
+            still = possible & (~counted | _has(frequent, hashes))
+            wanted = possible & ~counted
+        chosen.append(hashes[wanted])
+        unproposed.append(~in_sample[wanted] & (size < longest))
+    chosen, unproposed = np.concatenate(chosen), np.concatenate(unproposed)
+    at, count = _distinct(chosen)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(chosen[at].view(np.int64)), pa.array(unproposed[at]), pa.array(count)], names=["hash", "open", "n"]
+    )
+
+
+def _text_counts(words: _Words, own: np.ndarray, names: list[str], longest: int, frequent: np.ndarray) -> pa.RecordBatch:
+    """Count frequent phrases by their text; a row of 0 words holds all words of a language."""
+    chosen, begins, sizes = [], [], []
+    for size, hashes, linked in _levels(words, own, longest):
+        held = (linked if size == 1 else linked & _both(held)) & _has(frequent, hashes)
+        begins.append(np.flatnonzero(held))
+        chosen.append(hashes[begins[-1]])
+        sizes.append(np.full(len(begins[-1]), size, np.int32))
+    at, count = _distinct(np.concatenate(chosen))
+    begin, size = np.concatenate(begins)[at], np.concatenate(sizes)[at]
+    total = np.bincount(words.lang, minlength=len(names))
+    langs = np.flatnonzero(total)
+    phrases = _spans(words.data, words.starts[begin], words.ends[begin + size - 1]).cast(pa.string())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(names, pa.string()).take(pa.array(np.concatenate([words.lang[begin], langs]))),
+            pa.concat_arrays([phrases, pa.array([""] * len(langs), pa.string())]),
+            pa.array(np.concatenate([size, np.zeros(len(langs), np.int32)])),
+            pa.array(np.concatenate([count, total[langs]])),
+        ],
+        names=["lang", "phrase", "words", "n"],
+    )
+
+
+def _pass(docs: DataFrame, count, schema: str, *filters: np.ndarray | None) -> DataFrame:
+    """Apply ``count`` (words, their hashes, language names, bitmaps) to the whole texts of ``docs``, some at a time."""
     context = docs.sparkSession.sparkContext
-    proposed, frequent = (None if f is None else context.broadcast(f) for f in (proposed, frequent))
+    shared = [None if f is None else context.broadcast(f) for f in filters]
 
-    def count(batches):
-        filters = [None if f is None else f.value for f in (proposed, frequent)]
+    def run(batches):
+        bitmaps = [None if f is None else f.value for f in shared]
         for batch in batches:
             coded = batch.column(0).dictionary_encode()
             names, langs = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
             for first, data, offsets in text_slices(batch.column(1)):
                 words = _split_words(data, offsets, langs[first : first + len(offsets) - 1])
-                if not len(words.starts):
-                    continue
-                yield from _slice_counts(words, names, longest, *filters)
-                total = np.bincount(words.lang, minlength=len(names))
-                held = np.flatnonzero(total)
-                yield pa.RecordBatch.from_pydict({
-                    "lang": [names[i] for i in held], "phrase": [""] * len(held),
-                    "words": pa.array([0] * len(held), pa.int32()), "n": pa.array(total[held]),
-                    "hash": pa.array([0] * len(held), pa.int64()), "proposed": [True] * len(held),
-                })
+                if len(words.starts):
+                    yield count(words, _word_hashes(words, names), names, *bitmaps)
 
-    return docs.mapInArrow(count, _COUNTED)
+    return docs.mapInArrow(run, schema)
 
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
@@ -183,22 +199,21 @@ def frequent_phrases(
     a null text as empty. An empty table gives no rows.
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    least = max(2, int(at_least * sample / 2))
-    tried = _pass(rows.sample(sample, seed=17), longest - 1).where("words > 0")
-    proposed = _bitmap(tried.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
-    def totals(counts: DataFrame, job: str) -> DataFrame:
-        summed = counts.groupBy("lang", "phrase", "words").agg(
-            F.sum("n").alias("n"), F.min("hash").alias("hash"), F.min("proposed").alias("proposed")
-        )
-        return stored(summed.where((F.col("n") >= at_least) | (F.col("words") == 0)), job)
+    def hashed(part: DataFrame, size: int, least: int, *filters: np.ndarray | None) -> DataFrame:
+        count = lambda words, own, names, proposed, frequent: _hash_counts(words, own, size, proposed, frequent)
+        counts = _pass(part, count, "hash long, open boolean, n long", *filters)
+        return counts.groupBy("hash").agg(F.sum("n").alias("n"), F.max("open").alias("open")).where(F.col("n") >= least)
 
-    found = totals(_pass(rows, longest, proposed), "phrases")
-    if found.where(~F.col("proposed") & (F.col("words") < longest)).limit(1).count():
-        frequent = _bitmap(found.where("words > 0"))
-        further = totals(_pass(rows, longest, proposed, frequent), "further_phrases").where("words > 0")
-        found = found.unionByName(further)
-    return found.select("lang", "phrase", "words", "n")
+    tried = hashed(rows.sample(sample, seed=17), longest - 1, max(2, int(at_least * sample * 0.8)), None, None)
+    proposed = _bitmap(tried)
+    found = stored(hashed(rows, longest, at_least, proposed, None), "phrase_hashes")
+    frequent = _bitmap(found)
+    if found.where("open").limit(1).count():
+        frequent |= _bitmap(hashed(rows, longest, at_least, proposed, frequent))
+    spelled = _pass(rows, lambda words, own, names, bits: _text_counts(words, own, names, longest, bits), _PHRASES, frequent)
+    summed = spelled.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return stored(summed.where((F.col("n") >= at_least) | (F.col("words") == 0)), "phrases")
 
 
 def _part(first: Column | int, count: Column) -> Column:
@@ -220,7 +235,8 @@ def collocations(phrases: DataFrame, top: int, nested_percent: int = 100) -> Dat
         "lang", "phrase", "a", "cut",
         _part(1, F.col("cut")).alias("left"), _part(F.col("cut") + 1, F.col("words") - F.col("cut")).alias("right"),
     )
-    totals = phrases.where("words = 0").select("lang", F.col("n").alias("all_words"))
+    # Stored on its own, this small table has a known size, so it need not be shuffled by language.
+    totals = stored(phrases.where("words = 0").select("lang", F.col("n").alias("all_words")), "language_words")
     parts = (
         cuts.join(known.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"])
         .join(known.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])

@@ -19,8 +19,8 @@ from rivulet.llm.bytewords import text_slices
 
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
-#: Pieces remembered per Python worker; when full, those of the last texts stay, which costs time only.
-REMEMBERED = 600_000
+#: Pieces remembered per Python worker, some 80 MB; when full, those of the last texts stay, which costs time only.
+REMEMBERED = 300_000
 
 
 def cut_texts(text: str) -> list[str]:

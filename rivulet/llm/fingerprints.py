@@ -65,24 +65,28 @@ def hex_fingerprint(column: str) -> Column:
 def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the next row in descending order of ``key``; the last row's next is the first.
 
-    ``key`` must be unique and not null. Rows are ordered within even ranges of the key, and the first row of
-    each range stands in for the range's neighbour, so no task sorts the whole table.
+    ``key`` must be unique and not null. Rows are ordered within even ranges of the key, so no task sorts the whole
+    table. Only the last row of a range looks for its next one elsewhere, among the first rows of the ranges. So each
+    row is shuffled once, and a few are twice.
     """
     low, high, count = docs.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
     if not count:
         return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     width = max(1, (high - low + 1) * _RUN // count)
-    ranged = docs.withColumn("_range", F.floor((F.col(key) - F.lit(low)) / F.lit(width)))
-    value = F.struct(*columns)
+    ranged_key = F.floor((F.col(key) - F.lit(low)) / F.lit(width))
+    ranged = docs.withColumn("_range", ranged_key)
     order = Window.partitionBy("_range").orderBy(F.desc(key))
-    ordered = ranged.withColumn("_next", F.lead(value).over(order))
-    tops = ranged.groupBy("_range").agg(F.max(key).alias("_top"))
-    below = F.lead("_top").over(Window.orderBy(F.desc("_range")))
-    follows = tops.select("_range", F.coalesce(below, F.lit(high)).alias(key))
-    heads = docs.select(key, value.alias("_head")).join(follows, key).select("_range", "_head")
-    return ordered.join(heads, "_range").select(
-        *docs.columns, *[F.coalesce("_next", "_head")[c].alias(f"next_{c}") for c in columns]
+    names = [f"next_{c}" for c in columns]
+    ordered = ranged.select(
+        "*", F.row_number().over(order).alias("_place"), F.lead(key).over(order).alias("_below"),
+        *[F.lead(c).over(order).alias(n) for c, n in zip(columns, names)],
     )
+    tops = docs.groupBy(ranged_key.alias("_range")).agg(F.max(key).alias("_top"))
+    below = F.lead("_top").over(Window.orderBy(F.desc("_range")))
+    follows = tops.select("_range", F.coalesce(below, F.lit(high)).alias("_top"))
+    heads = ordered.where("_place = 1").select(F.col(key).alias("_top"), *[F.col(c).alias(n) for c, n in zip(columns, names)])
+    lasts = ordered.where("_below is null").select(*docs.columns, "_range").join(follows, "_range").join(heads, "_top")
+    return ordered.where("_below is not null").select(*docs.columns, *names).union(lasts.select(*docs.columns, *names))
 
 
 def within_radius(found: DataFrame, radius: int = 3, extra_blocks: int = 2) -> DataFrame:

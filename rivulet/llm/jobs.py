@@ -13,6 +13,7 @@ from rivulet.llm import bpe, collocations, embeddings, fingerprints, infill, jac
 from rivulet.llm import quality, records, toxicity, urls
 from rivulet.llm.encoding import default_tokenizer
 from rivulet.llm.storage import documents, stored
+from rivulet.llm.training import labelled_texts
 
 URL_RULES = [
     urls.UrlRule("allow", "org"),
@@ -24,10 +25,9 @@ URL_RULES = [
 SEQUENCE_TOKENS = 2048
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with labels, without the fold kept for measuring."""
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(~toxicity.in_held_out_fold())
-    return documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id")
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the fold kept for measuring."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(~toxicity.in_held_out_fold())
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records and report what the files hold."""
     docs = documents(spark, data_dir)
     index = records.write_records(docs, records.record_folder(docs), default_tokenizer("byte_bpe_50k.json"), end_id=2)
-    read = records.read_records(index).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return records.with_start(read, index).select("doc_id", "start", "n_tokens", "ids_crc32")
+    read = stored(records.read_records(index).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "read_records")
+    return records.with_start(read, read).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity; labels of the held-out fold are not used."""
-    model = toxicity.train_toxicity(_labelled(spark, data_dir))
-    scored = toxicity.score_toxicity(documents(spark, data_dir), model)
+    docs = documents(spark, data_dir)
+    model = toxicity.train_toxicity(labelled_texts(docs, _training_labels(spark, data_dir), "toxic", F.max))
+    scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", toxicity.in_held_out_fold().alias("held_out"), "score", "predicted")
 
 
@@ -78,8 +79,9 @@ def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality; labels of the held-out fold are not used."""
-    model = quality.train_quality(_labelled(spark, data_dir))
-    scored = quality.score_quality(documents(spark, data_dir), model)
+    docs = documents(spark, data_dir)
+    model = quality.train_quality(labelled_texts(docs, _training_labels(spark, data_dir), "quality", F.min))
+    scored = quality.score_quality(docs, model)
     return scored.select("doc_id", toxicity.in_held_out_fold().alias("held_out"), "score", "predicted")
 
 

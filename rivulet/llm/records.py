@@ -85,7 +85,8 @@ def read_records(index: DataFrame) -> DataFrame:
     """Read the records that ``index`` names, in its order, each checked against both checksums.
 
     ``index`` may be any selection or shuffle of the rows that ``write_records`` returned. Adds ``ids``,
-    little-endian unsigned 32-bit integers. A damaged record raises an error.
+    little-endian unsigned 32-bit integers, and ``n_tokens`` is counted from them. A record that is damaged or has
+    another length than the index says raises an error.
     """
     index = index.select("doc_id", "shard", "file", "position", "byte_offset", "n_tokens")
 
@@ -95,7 +96,12 @@ def read_records(index: DataFrame) -> DataFrame:
         width = int(batch.column(2)[first].as_py().rpartition("-u")[2].split(".")[0]) // 8
         ids = [np.frombuffer(p, f"<u{width}").astype("<u4").tobytes() for p in payloads]
         part = batch.slice(first, len(ids))
-        return pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary())], names=[*part.schema.names, "ids"])
+        counts = pa.array([len(i) // 4 for i in ids], pa.int64())
+        if counts != part.column(5):
+            raise ValueError(f"the index does not fit {batch.column(2)[first]}")
+        return pa.RecordBatch.from_arrays(
+            [*part.columns[:5], counts, pa.array(ids, pa.binary())], names=[*part.schema.names, "ids"]
+        )
 
     def read(batches):
         name, source = None, None
@@ -125,12 +131,13 @@ def read_records(index: DataFrame) -> DataFrame:
     return index.mapInArrow(read, f"{INDEX_SCHEMA}, ids binary")
 
 
-def with_start(records: DataFrame, index: DataFrame) -> DataFrame:
+def with_start(records: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``start``: the number of ids in all records before this one, over all shards.
 
-    Only one row for each shard is ordered globally; within a shard the running sum is partitioned.
+    ``records`` holds every record, and ``counts`` their shards and numbers of tokens; it may be the same table. Only
+    one row for each shard is ordered globally; within a shard the running sum is partitioned.
     """
-    shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    shards = counts.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
     within = Window.partitionBy("shard").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

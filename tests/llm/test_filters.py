@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import licenses, quality, toxicity, urls
 from rivulet.llm.jobs import URL_RULES
+from rivulet.llm.training import labelled_texts
 
 
 def _measured(spark, folder, score, label):
@@ -90,12 +91,26 @@ def test_contained_license_detections_go(spark):
     assert [r.score for r in got] == [0.95, 1.0, 0.0]
 
 
+def test_training_texts_are_few_distinct_and_labelled(spark):
+    docs = spark.createDataFrame(
+        [(i, f"text {i % 50}", "x") for i in range(200)] + [(None, "no id", "x"), (900, None, "x"), (901, "unlabelled", "x")],
+        "doc_id long, text string, toxic string",
+    )
+    labels = spark.createDataFrame([(i, int(i % 50 < 5 and i < 50)) for i in range(200)] + [(900, 1), (901, None)], "doc_id long, toxic int")
+    found = {r.text: r.toxic for r in labelled_texts(docs, labels, "toxic", F.max).collect()}
+    assert found == {f"text {i}": int(i < 5) for i in range(50)}
+    few = [r.text for r in labelled_texts(docs.repartition(7), labels, "toxic", F.max, max_rows=9).collect()]
+    assert len(few) == len(set(few)) == 9
+    assert few and set(few) == {r.text for r in labelled_texts(docs, labels, "toxic", F.max, max_rows=9).collect()}
+
+
 def test_pipeline_keeps_document_columns_and_places_all_that_remain(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("score", F.lit("own"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, sf_small)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         assert stage(spark, docs.limit(0), sf_small).count() == 0
+        assert kept.where("score <> 'own'").count() == 0
         docs = kept
     placed = corpus_pipeline.pack_sequences(spark, docs, sf_small)
     assert placed.select("doc_id").distinct().count() == docs.count()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
+import xxhash
 
 from rivulet.llm import embeddings, fingerprints, jaccard
 
@@ -116,3 +118,38 @@ def test_edited_texts(spark):
         assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
     assert got[7].fingerprint == got[12].fingerprint and got[3].fingerprint == got[90].fingerprint
     assert fingerprints.compare_edited(df.limit(0)).count() == 0
+
+
+def _simhash(text):
+    """The fingerprint word pair by word pair, one bit at a time."""
+    words = re.split(r"[ \t\n\x0b\f\r]+", text)
+    votes, total = [0] * 64, 0
+    for a, b in zip(words, [*words[1:], None]):
+        value = xxhash.xxh64_intdigest(a.encode(), 42)
+        if b is not None:
+            value = xxhash.xxh64_intdigest(b.encode(), value)
+        weight = min(len(a) + len(b or ""), 16) + 1
+        total += weight
+        for bit in range(64):
+            votes[bit] += weight * (value >> bit & 1)
+    return sum((2 * v > total) << bit for bit, v in enumerate(votes))
+
+
+def test_edited_fingerprints_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_RUN", 4)
+    rng = random.Random(6)
+    texts = ["", "one", "é à  ü\n"] + [" ".join(rng.choice(["red", "green", "blue", "日本"]) for _ in range(rng.randrange(40))) for _ in range(40)]
+    ids = sorted(rng.sample(range(60), 40)) + [900, 901, 5000]
+    docs = spark.createDataFrame([*zip(ids, texts), (None, "no id")], "doc_id long, text string")
+    below = dict(zip(ids, [texts[-1], *texts[:-1]]))
+    like = lambda a, b: max(0.0, 1 - (a ^ b).bit_count() / 32)
+    rows = fingerprints.compare_edited(docs).collect()
+    assert sorted(r.doc_id for r in rows) == ids
+    for r in rows:
+        text, following = texts[ids.index(r.doc_id)], below[r.doc_id]
+        cut = len(text) // 3
+        edited = text[: len(text) - cut] + following[:cut]
+        own, other = _simhash(text), _simhash(edited)
+        assert (r.fingerprint, r.edited_fingerprint) == (f"{own:016x}", f"{other:016x}")
+        assert (r.near_edited, r.near_next) == (like(own, other), like(own, _simhash(following)))
+        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()

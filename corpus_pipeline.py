@@ -12,25 +12,30 @@ from pyspark.sql import functions as F
 from rivulet.llm import jaccard, packing, quality, toxicity
 from rivulet.llm.encoding import default_tokenizer
 from rivulet.llm.storage import documents, stored
+from rivulet.llm.training import labelled_texts
 
 SEQUENCE_TOKENS = 2048
 
 
-def _with_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic", "quality"), "doc_id")
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+
+
+def _row_and_text(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its text, so that a score cannot replace a column of its own."""
+    return docs.select(F.struct("*").alias("document"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the toxicity classifier does not reject."""
-    model = toxicity.train_toxicity(_with_labels(spark, docs, data_dir))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    model = toxicity.train_toxicity(labelled_texts(docs, _labels(spark, data_dir), "toxic", F.max))
+    return toxicity.score_toxicity(_row_and_text(docs), model).where("predicted = 0").select("document.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    model = quality.train_quality(_with_labels(spark, docs, data_dir))
-    return quality.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    model = quality.train_quality(labelled_texts(docs, _labels(spark, data_dir), "quality", F.min))
+    return quality.score_quality(_row_and_text(docs), model).where("predicted = 1").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

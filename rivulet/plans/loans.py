@@ -7,11 +7,14 @@ Every delivered row counts, including an application sent twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import wall_clock_date, wall_clock_ts
+from rivulet.operators.graph import connected_components
+from rivulet.operators.split_groups import with_group_size
 from rivulet.operators.windows import bucket_counts, window_counts
+from rivulet.session import checkpoint_root
 from rivulet.sources.tables import LOANS, read_table
 
 _APPL_TS_SQL = r"""CASE WHEN regexp_matches(appl_time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
@@ -96,3 +99,31 @@ def loan_burst_users(spark: SparkSession, data_dir: str, size: str = "1 second",
         F.sum("opt_times").alias("burst_applications"),
         F.count_distinct("phone_no").alias("phones"),
     )
+
+
+def bare_phone(phone: str) -> Column:
+    """A phone number without spaces, dashes and a leading ``+86``; null where nothing is left."""
+    digits = F.regexp_replace(F.regexp_replace(phone, "[ -]", ""), r"^\+86", "")
+    return F.when(digits != "", digits)
+
+
+def applicant_rings(loans: DataFrame) -> DataFrame:
+    """Groups of applicants linked, directly or through others, by shared phone numbers.
+
+    One row per ``user_id``: ``ring_id``, the smallest user_id of the ring, and ``ring_size``. Each number links its
+    applicants to the smallest of them only, so a number shared by very many gives one link for each. Rows without a
+    user_id are left out; an applicant without links is a ring of one.
+    """
+    checkpoint_root(loans.sparkSession)
+    used = loans.where("user_id is not null").select("user_id", bare_phone("phone_no").alias("phone")).distinct().checkpoint()
+    least = used.where("phone is not null").groupBy("phone").agg(F.min("user_id").alias("least"), F.count(F.lit(1)).alias("n"))
+    links = used.join(least.where("n > 1").drop("n"), "phone").where("user_id <> least")
+    rings = connected_components(links, "user_id", "least").withColumnRenamed("node", "user_id")
+    members = used.select("user_id").distinct().join(rings, "user_id", "left")
+    members = members.select("user_id", F.coalesce("component", "user_id").alias("ring_id")).checkpoint()
+    return with_group_size(members, "ring_id", "ring_size")
+
+
+def loan_applicant_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of applicants who share phone numbers: a fraud signal."""
+    return applicant_rings(_loans(spark, data_dir).select("user_id", "phone_no"))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.times import month_start, wall_clock_ts
+from rivulet.functions.times import epoch_floor, month_start, wall_clock_ts
 from rivulet.operators import aggregates as agg
 from rivulet.operators import ordering, transforms
-from rivulet.operators.windows import batch_start, bucket_counts, replay_watermark_counts, window_counts
+from rivulet.operators.split_groups import running_sum
+from rivulet.operators.windows import batch_end, batch_start, bucket_counts, replay_watermark_counts, window_counts
 from rivulet.sources.tables import LOGINS, read_table
 
 ARRIVAL_BATCH = "10 seconds"
@@ -189,6 +190,68 @@ def batch_window_distinct_users(spark: SparkSession, data_dir: str, size: str =
     )
 
 
+# -- live metrics and runs ----------------------------------------------------------------------
+
+LOGIN_METRICS_SQL = """
+SELECT time_bucket(INTERVAL 10 SECOND, arrival_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 10 SECOND AS batch_time,
+       name, count(*) AS n, count(*) FILTER (WHERE status = 'success') AS n_success
+FROM logins GROUP BY 1, 2
+"""
+METRIC_KEYS = ["batch_time", "name"]
+
+
+def login_metrics(logins: DataFrame, interval: str = ARRIVAL_BATCH) -> DataFrame:
+    """Logins and successful logins per name in each arrival batch, labelled with the batch's closing time."""
+    success = F.when(F.col("status") == "success", 1)
+    return logins.groupBy(batch_end("arrival_ts", interval).alias("batch_time"), "name").agg(
+        F.count(F.lit(1)).alias("n"), F.count(success).alias("n_success")
+    )
+
+
+LOGIN_FAIL_RUNS_SQL = r"""
+WITH events AS (
+  SELECT login_id, name, lower(trim(status, ' ')) AS status,
+         CASE WHEN regexp_matches(time, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+              THEN timezone('UTC', try_strptime(time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f'])) END AS ts
+  FROM logins QUALIFY row_number() OVER (PARTITION BY login_id ORDER BY arrival_ts) = 1),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE status = 'success') OVER (PARTITION BY name ORDER BY ts, login_id ROWS UNBOUNDED PRECEDING) AS run
+  FROM events WHERE ts IS NOT NULL),
+runs AS (
+  SELECT name, run, count(*) AS fails, min(ts) AS first_fail, max(ts) AS last_fail
+  FROM numbered WHERE status = 'fail' GROUP BY name, run)
+SELECT name, fails, first_fail, last_fail
+FROM runs QUALIFY row_number() OVER (PARTITION BY name ORDER BY fails DESC, run) = 1
+"""
+
+
+def fail_runs(logins: DataFrame, cell_seconds: int = 3600) -> DataFrame:
+    """Each name's longest series of failed logins without a success in between, the earliest of equally long ones.
+
+    Of an event delivered several times the first delivery counts. Events are ordered by event time, then login_id;
+    those without a readable time are left out, and statuses are compared without case and outer spaces. A run is
+    known by the number of successes before it, which is summed hour by hour, so a busy name is spread over tasks.
+    Returns name, fails, first_fail and last_fail; names that never failed are absent.
+    """
+    delivery = F.min_by(F.struct("name", "time", "status"), "arrival_ts").alias("event")
+    events = logins.groupBy("login_id").agg(delivery).select(
+        "login_id", "event.name", wall_clock_ts("event.time").alias("event_ts"), F.lower(F.trim("event.status")).alias("status")
+    )
+    telling = events.where(F.col("event_ts").isNotNull() & F.col("status").isin("fail", "success"))
+    successes = F.when(F.col("status") == "success", 1).otherwise(0)
+    numbered = running_sum(telling, ["name"], epoch_floor("event_ts", cell_seconds), ["event_ts", "login_id"], successes, "run")
+    runs = numbered.where("status = 'fail'").groupBy("name", "run").agg(
+        F.count(F.lit(1)).alias("fails"), F.min("event_ts").alias("first_fail"), F.max("event_ts").alias("last_fail")
+    )
+    longest = F.min(F.struct((-F.col("fails")).alias("order"), "run", "fails", "first_fail", "last_fail")).alias("best")
+    return runs.groupBy("name").agg(longest).select("name", "best.fails", "best.first_fail", "best.last_fail")
+
+
+def login_fail_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of failed logins of each name, to spot password guessing."""
+    return fail_runs(_logins(spark, data_dir))
+
+
 # -- event-time replays -------------------------------------------------------------------------
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import integer_text
 from rivulet.operators import joins, transforms
+from rivulet.operators.split_groups import rank_highest
 from rivulet.session import new_run_dir
 from rivulet.sources import files
 from rivulet.sources.tables import SCORES, STUDENT_SCHEMA, STUDENTS, read_table
@@ -213,3 +214,30 @@ def expand_values_by_student(spark: SparkSession, data_dir: str, upto: int = 20)
     """(student_no, age) pairs expanded to one pair per number from the age up to ``upto``."""
     out = transforms.expand_range(_students(spark, data_dir), "age", upto, keep=["student_no"])
     return out.select(F.col("student_no").alias("key"), "value")
+
+
+CLASS_RANK_LIST_SQL = """
+WITH means AS (
+  SELECT name, count(*) AS n_scores, sum(score) / count(*) AS mean FROM exam_scores WHERE score BETWEEN 0 AND 100 GROUP BY name),
+listed AS (
+  SELECT DISTINCT TRY_CAST(trim(class) AS INTEGER) AS class_no, student_no, name
+  FROM students WHERE TRY_CAST(trim(class) AS INTEGER) IS NOT NULL)
+SELECT class_no, student_no, name, n_scores, mean, rank() OVER (PARTITION BY class_no ORDER BY mean DESC) AS rank
+FROM listed JOIN means USING (name)
+"""
+
+
+def class_rank_list(spark: SparkSession, data_dir: str, lowest: float = 0, highest: float = 100) -> DataFrame:
+    """The students of each class ranked by their mean score; equal means share a rank and the next one is skipped.
+
+    Only scores from ``lowest`` to ``highest`` count, as others stand for absence or typing errors; students without
+    any are not listed. Scores are averaged per name before the roster joins them, and a class is ranked in ranges of
+    the mean, so neither a busy name nor a large class passes through one task.
+    """
+    per_name = _scores(spark, data_dir).where(F.col("score").between(lowest, highest)).groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_scores"), (F.sum("score") / F.count(F.lit(1))).alias("mean")
+    )
+    students = _students(spark, data_dir).select(integer_text("class").cast("int").alias("class_no"), "student_no", "name")
+    listed = students.where("class_no is not null").distinct().join(per_name, "name")
+    columns = listed.select("class_no", "student_no", "name", "n_scores", "mean")
+    return rank_highest(columns, ["class_no"], "mean", F.floor(F.col("mean") * 10))

@@ -19,6 +19,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def finished_parts(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The numbers of the parts ``<folder>/<column>=<number>`` whose write has finished, ascending.
+
+    Spark marks a finished write; a part without the mark is being written or was left by a failed job.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{column}=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(f.getPath().getParent().getName().rpartition("=")[2]) for f in found or [])
+
+
 def append_by_name(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Append rows to a Parquet table, matching columns by name whatever order they arrive in.
 

@@ -308,10 +308,27 @@ def each_batch(
     Each batch's rows get ``batch_time`` (when the batch ran) before the transform, so per-batch SQL and
     word counts can label their results; the output of batch n goes to ``<out>/batch_id=<n>``.
     """
+    label = lambda rows: rows.withColumn("batch_time", F.current_timestamp())
+    return _written_batches(stream, lambda batch: transform(label(batch)), out, checkpoint, trigger, "append")
+
+
+def batch_sums(
+    stream: DataFrame, transform, keys: Sequence[str], out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamRun:
+    """Keep a table of counts or sums per key up to date without state: each micro-batch adds its own part.
+
+    ``transform`` turns rows into sums per ``keys``. A part replaces itself when its micro-batch is retried, and the
+    result adds up the parts that are written in full. So a key's rows may arrive in any number of micro-batches, and
+    the job may stop and go on, and every row counts once.
+    """
+    return _written_batches(stream, transform, out, checkpoint, trigger, "sum", keys)
+
+
+def _written_batches(stream, transform, out: str, checkpoint: str, trigger, mode: str, keys: Sequence[str] = ()) -> StreamRun:
+    schema = runner.batch_schema(transform(stream))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.withColumn("batch_time", F.current_timestamp())
-        transform(labelled).write.mode("overwrite").parquet(f"{out}/{runner.BATCH_ID}={batch_id}")
+        transform(batch).write.mode("overwrite").parquet(f"{out}/{runner.BATCH_ID}={batch_id}")
 
     q = (
         stream.writeStream.outputMode("append")
@@ -320,7 +337,7 @@ def each_batch(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-    return StreamRun([q], out, T.StructType([]), "append")
+    return StreamRun([q], out, schema, mode, list(keys))
 
 
 def arrival_window_counts(

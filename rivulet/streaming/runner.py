@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from rivulet.sources.files import finished_parts
+
 BATCH_ID = "batch_id"
 #: Complete results kept: the last one counts, the others give readers time to finish.
 COMPLETE_RESULTS = 5
@@ -133,10 +135,8 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFra
 
 
 def last_batch(spark: SparkSession, out: str) -> int | None:
-    """The newest batch of a ``start_batches`` sink, by its folder's name, so that no batch is read for it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/{BATCH_ID}=*")
-    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    return max((int(f.getPath().getName().rpartition("=")[2]) for f in found or []), default=None)
+    """The newest batch of a ``start_batches`` sink that is written in full, so a running query can be read."""
+    return max(finished_parts(spark, out, BATCH_ID), default=None)
 
 
 def final_state(
@@ -149,12 +149,15 @@ def final_state(
     """The metric's final value from the per-batch outputs of ``start_batches``.
 
     complete: the rows of the last batch. update: for each key, its row from the latest batch that
-    emitted it. append: all rows.
+    emitted it. append: all rows. sum: for each key, the sums of the other columns over all batches written in full.
     """
     rows = read_batches(spark, out, schema)
     values = [c for c in rows.columns if c != BATCH_ID]
     if mode == "append":
         return rows.select(*values)
+    if mode == "sum":
+        written = rows.where(F.col(BATCH_ID).isin(finished_parts(spark, out, BATCH_ID)))
+        return written.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values if c not in keys])
     if mode == "complete":
         last = last_batch(spark, out)
         return rows.where(F.col(BATCH_ID) == F.lit(last)).select(*values)

@@ -51,14 +51,16 @@ def metric(
     trigger: dict | None = None,
     name: str | None = None,
     state_partitions: int | None = None,
+    prompt_watermark: bool = False,
 ) -> StreamRun:
     """Start an aggregating stream whose batches go to ``out``; ``keys`` identify a result row.
 
     ``state_partitions`` sets how many partitions hold the aggregation state (default: the session's shuffle partitions).
-    A stream of many small batches over a small state runs faster with few.
+    A stream of many small batches over a small state runs faster with few. See ``runner.start_with_state_settings``
+    for ``prompt_watermark``.
     """
     keep = runner.COMPLETE_RESULTS if mode == "complete" else None
-    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions, keep)
+    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions, keep, prompt_watermark)
     return StreamRun([q], out, runner.batch_schema(agg), mode, list(keys))
 
 
@@ -146,7 +148,7 @@ def window_metric(
     """Event-time window counts per key; with ``watermark`` late rows for closed windows are dropped."""
     timed = parsed.where(F.col(ts).isNotNull())
     agg = window_counts(timed, ts, keys, size, slide, watermark, name)
-    return metric(agg, out, checkpoint, mode, ["window_start", *keys], trigger)
+    return metric(agg, out, checkpoint, mode, ["window_start", *keys], trigger, prompt_watermark=watermark is not None)
 
 
 def window_metric_sql(
@@ -174,7 +176,7 @@ def window_metric_sql(
         FROM {view} GROUP BY window(event_ts, '{size}'), name
         """
     )
-    return metric(agg, out, checkpoint, mode, ["window_start", "name"], trigger)
+    return metric(agg, out, checkpoint, mode, ["window_start", "name"], trigger, prompt_watermark=watermark is not None)
 
 
 def grain_metric(

@@ -34,7 +34,10 @@ STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
-def start_with_state_settings(spark: SparkSession, start, state_partitions: int | None):
+PROMPT_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def start_with_state_settings(spark: SparkSession, start, state_partitions: int | None, prompt_watermark: bool = False):
     """Call ``start()`` with the state settings a stateful query fixes in its checkpoint when it first
     starts, then restore the session.
 
@@ -42,11 +45,15 @@ def start_with_state_settings(spark: SparkSession, start, state_partitions: int
       cluster that grows on demand may have few cores when the stream starts.
     - The state store: RocksDB with changelog checkpoints, unless the session names a provider. It keeps
       state off the JVM heap and spills to local disk, so large state does not have to fit in memory.
+    - With ``prompt_watermark`` late rows are dropped by the watermark of all batches before theirs. Otherwise Spark
+      leaves out the last of these, so that operators may follow each other; it needs a query with one stateful operator.
     """
     wanted = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     if spark.conf.get(STATE_PROVIDER, None) is None:
         wanted[STATE_PROVIDER] = ROCKSDB
         wanted[ROCKSDB_CHANGELOG] = "true"
+    if prompt_watermark:
+        wanted[PROMPT_WATERMARK] = "false"
     previous = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)
@@ -69,6 +76,7 @@ def start_batches(
     name: str | None = None,
     state_partitions: int | None = None,
     keep: int | None = None,
+    prompt_watermark: bool = False,
 ) -> StreamingQuery:
     """Run ``df`` as a stream, writing each micro-batch's emitted rows to ``<out>/batch_id=<n>``.
 
@@ -87,7 +95,7 @@ def start_batches(
     if name:
         writer = writer.queryName(name)
     writer = _trigger(writer, trigger)
-    return start_with_state_settings(df.sparkSession, writer.start, state_partitions)
+    return start_with_state_settings(df.sparkSession, writer.start, state_partitions, prompt_watermark)
 
 
 def start_files(

@@ -134,3 +134,16 @@ def test_per_batch_sql_inside_each_micro_batch(spark, scratch):
     run = jobs.each_batch(stream, per_batch_login_sql, f"{scratch}/out", f"{scratch}/ck").wait(600)
     got = sorted((r.batch_id, r.name, r.n) for r in spark.read.parquet(run.out).collect())
     assert got == [(0, "a", 2), (1, "b", 1)]
+
+
+def test_waiting_files_meet_the_watermark_of_all_batches_before(spark, scratch):
+    """All files wait before the job starts; each is a micro-batch, and the job stops half-way."""
+    times = ["21:07:15", "21:06:41", "21:07:01", "21:09:00", "21:07:29"]
+    for n, time in enumerate(times):
+        _land(spark, f"{scratch}/landing", n, [(n, "ida", f"2023-11-20 {time}", "success", "2023-11-20 22:00:00")])
+        for f in os.listdir(f"{scratch}/landing/b{n:03d}"):
+            os.utime(f"{scratch}/landing/b{n:03d}/{f}", (1_000_000 + n, 1_000_000 + n))
+        if n in (2, 4):
+            parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA, max_files=1), fraction=False)
+            run = jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds", watermark="10 seconds").wait(600)
+    assert sorted((r.window_start.strftime("%H:%M:%S"), r.n) for r in run.result(spark).collect()) == [("21:07:00", 2), ("21:09:00", 1)]

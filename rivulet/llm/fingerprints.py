@@ -74,17 +74,18 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
         return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     width = max(1, (high - low + 1) * _RUN // count)
     ranged_key = F.floor((F.col(key) - F.lit(low)) / F.lit(width))
-    ranged = docs.withColumn("_range", ranged_key)
+    ranged = docs.withColumn("_range", ranged_key).where("_range is not null")
     order = Window.partitionBy("_range").orderBy(F.desc(key))
     names = [f"next_{c}" for c in columns]
     ordered = ranged.select(
-        "*", F.row_number().over(order).alias("_place"), F.lead(key).over(order).alias("_below"),
+        "*", F.lag(key).over(order).alias("_above"), F.lead(key).over(order).alias("_below"),
         *[F.lead(c).over(order).alias(n) for c, n in zip(columns, names)],
     )
     tops = docs.groupBy(ranged_key.alias("_range")).agg(F.max(key).alias("_top"))
     below = F.lead("_top").over(Window.orderBy(F.desc("_range")))
     follows = tops.select("_range", F.coalesce(below, F.lit(high)).alias("_top"))
-    heads = ordered.where("_place = 1").select(F.col(key).alias("_top"), *[F.col(c).alias(n) for c, n in zip(columns, names)])
+    # All three uses of ``ordered`` read the same shuffled rows; a filter on a row number would give one its own shuffle.
+    heads = ordered.where("_above is null").select(F.col(key).alias("_top"), *[F.col(c).alias(n) for c, n in zip(columns, names)])
     lasts = ordered.where("_below is null").select(*docs.columns, "_range").join(follows, "_range").join(heads, "_top")
     return ordered.where("_below is not null").select(*docs.columns, *names).union(lasts.select(*docs.columns, *names))
 

@@ -12,6 +12,7 @@ import json
 import re
 from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -100,20 +101,32 @@ class Merges:
         return found
 
     def _merge(self, word: str) -> list[int]:
-        """Merge step by step: the earliest merge first, the leftmost of equals."""
+        """Merge step by step: the earliest merge first, the leftmost of equals.
+
+        Parts are linked to their neighbours and possible merges wait in a heap, so that a word's cost grows
+        hardly faster than its length.
+        """
         vocabulary = self.proposed
         parts = [vocabulary[c] for c in word[:-1]] + [vocabulary[word[-1] + self.end]]
-        rank_of, never = self.ranks.get, len(self.ranks)
-        ranks = [rank_of(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) < never:
-            at = ranks.index(rank)
-            parts[at : at + 2] = [self.merged[parts[at], parts[at + 1]]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), never)
-            if at < len(ranks):
-                ranks[at] = rank_of((parts[at], parts[at + 1]), never)
-        return parts
+        size = len(parts)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        rank_of = self.ranks.get
+        waiting = [(rank, at) for at, pair in enumerate(zip(parts, parts[1:])) if (rank := rank_of(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, at = heappop(waiting)
+            other = after[at]
+            # A part that went into its left neighbour is -1; a changed pair has another rank.
+            if other >= size or rank_of((parts[at], parts[other])) != rank:
+                continue
+            parts[at], parts[other] = self.merged[parts[at], parts[other]], -1
+            after[at] = following = after[other]
+            if following < size:
+                before[following] = at
+            for left, right in ((before[at], at), (at, following)):
+                if left >= 0 and right < size and (new := rank_of((parts[left], parts[right]))) is not None:
+                    heappush(waiting, (new, left))
+        return [p for p in parts if p >= 0]
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """The token ids of each word; words are written in the tokenizer's byte alphabet."""

@@ -13,6 +13,7 @@ from array import array
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from rivulet.llm.bytewords import text_slices
@@ -21,6 +22,8 @@ _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
 #: Pieces remembered per Python worker, some 80 MB; when full, those of the last texts stay, which costs time only.
 REMEMBERED = 300_000
+#: New pieces are encoded so many at a time as one text.
+_JOINED = 256
 
 
 def cut_texts(text: str) -> list[str]:
@@ -42,11 +45,32 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece with the space before it.
+
+        Pieces without inner spaces are joined; each begins at a token that begins with a space, and no other does.
+        """
+        plain = [p for p in pieces if " " not in p]
+        joined = [" " + " ".join(plain[k : k + _JOINED]) for k in range(0, len(plain), _JOINED)]
+        found = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        cuts = (4 * np.append(np.flatnonzero(self._spaced[ids]), len(ids))).tolist()
+        if len(cuts) != len(plain) + 1:
+            return dict(zip(pieces, self._encode([" " + p for p in pieces])))
+        data = ids.tobytes()
+        encoded = {p: data[a:b] for p, a, b in zip(plain, cuts, cuts[1:])}
+        others = [p for p in pieces if " " in p]
+        encoded.update(zip(others, self._encode([" " + p for p in others])))
+        return encoded
+
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [any(s in t for s in self._special) for t in texts]
         pieces = [[t] if w else cut_texts(t) for t, w in zip(texts, whole)]
@@ -56,7 +80,7 @@ class TextEncoder:
         new = list(seen.difference(known))
         if len(known) + len(new) > REMEMBERED:
             known = self._known = {p: known[p] for p in seen.intersection(known)}
-        known.update(zip(new, self._encode([" " + p for p in new])))
+        known.update(self._encode_pieces(new))
         return [b"".join(chain((h,), map(known.__getitem__, p[1:]))) for h, p in zip(heads, pieces)]
 
 

@@ -42,6 +42,16 @@ def test_bpe_matches_the_library_and_decodes_the_same(spark):
         assert rows[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_words_merge_like_the_library():
+    """A word of 100,000 random letters; its cost grows hardly faster than its length."""
+    path = default_tokenizer("word_bpe_49k.json")
+    rng = random.Random(9)
+    words = ["".join(rng.choice(letters) for _ in range(n)) for letters in ("ab", "etaoinshr") for n in (3, 40, 100_000)]
+    library = Tokenizer.from_file(path)
+    for word, ids in zip(words, bpe.WordEncoder(read_tokenizer(path)).encode(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_cut_texts_encode_like_whole_ones():
     path = default_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -79,20 +79,110 @@ FORMS = [
      " {name}(?: licen[cs]e)?", 0.95),
     ("{name}(?: licen[cs]e)? (?:version |v)[0-9]+(?: [0-9]+)*(?: or(?: any)? later)?", 0.9),
     ("subject to(?: the terms of)?(?: the)? {name} licen[cs]e", 0.9),
-    ("{name} licen[cs]e", 0.8),
+    ("licen[cs]e(?: type| name| is)?(?: the)? {name}(?: [0-9]+)*", 0.85),
+    ("{name}(?: [0-9]+)*(?: international| unported| generic)?(?: public)? licen[cs]e", 0.8),
+]
+
+#: Short identifiers, as package files and badges write them: label, keyword, pattern. Each has certainty 0.85.
+IDENTIFIERS = [
+    ("afl", "afl", "afl [1-3] [0-9]"),
+    ("agpl", "agpl", "agpl [13] 0(?: only| or later)?"),
+    ("agpl", "agplv3", "agplv3"),
+    ("apache", "apache", "apache [12] [01]"),
+    ("apache", "apache2", "apache2"),
+    ("apache", "asl", "asl 2 0"),
+    ("apsl", "apsl", "apsl [12] [0-2]"),
+    ("artistic", "artistic", "artistic [12] 0"),
+    ("blue-oak", "blueoak", "blueoak 1 0 0"),
+    ("boost", "bsl", "bsl 1 0"),
+    ("bsd", "0bsd", "0bsd"),
+    ("bsd", "bsd", "bsd [0-4] clause(?: clear| patent)?"),
+    ("bsl", "bsl", "bsl 1 1"),
+    ("bsl", "busl", "busl 1 1"),
+    ("cc-by", "cc", "cc by [1-4] [05]"),
+    ("cc-by-nc", "nc", "cc by nc [1-4] [05]"),
+    ("cc-by-nc-nd", "nc", "cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "nc", "cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nd", "nd", "cc by nd [1-4] [05]"),
+    ("cc-by-sa", "sa", "cc by sa [1-4] [05]"),
+    ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?"),
+    ("cddl", "cddl", "cddl 1 [01]"),
+    ("cecill", "cecill", "cecill(?: [abc12])?(?: [0-9])?"),
+    ("cpl", "cpl", "cpl 1 0"),
+    ("ecl", "ecl", "ecl [12] 0"),
+    ("epl", "epl", "epl [12] 0"),
+    ("eupl", "eupl", "eupl 1 [0-2]"),
+    ("gfdl", "gfdl", "gfdl(?: 1 [1-3])?"),
+    ("gpl", "gpl", "gpl [1-3](?: 0)?(?: only| or later)?"),
+    ("gpl", "gpl2", "gpl2"),
+    ("gpl", "gpl3", "gpl3"),
+    ("gpl", "gplv2", "gplv2(?: only| or later)?"),
+    ("gpl", "gplv3", "gplv3(?: only| or later)?"),
+    ("hpnd", "hpnd", "hpnd"),
+    ("lgpl", "lgpl", "lgpl [23](?: [01])?(?: only| or later)?"),
+    ("lgpl", "lgplv2", "lgplv2(?: 1)?"),
+    ("lgpl", "lgplv3", "lgplv3"),
+    ("lppl", "lppl", "lppl(?: 1 [0-3])?"),
+    ("mit", "mit", "mit 0"),
+    ("mpl", "mpl", "mpl [12] [01]"),
+    ("mpl", "mplv2", "mplv2(?: 0)?"),
+    ("ms-pl", "pl", "ms pl"),
+    ("ms-rl", "rl", "ms rl"),
+    ("mulan", "mulanpsl", "mulanpsl 2 0"),
+    ("ncsa", "ncsa", "(?:uiuc )?ncsa"),
+    ("odbl", "odbl", "odbl(?: 1 0)?"),
+    ("odc-by", "odc", "odc by(?: 1 0)?"),
+    ("ofl", "ofl", "(?:sil )?ofl(?: 1 [01])?"),
+    ("osl", "osl", "osl [1-3] [01]"),
+    ("pddl", "pddl", "pddl(?: 1 0)?"),
+    ("psf", "psf", "psf 2 0"),
+    ("upl", "upl", "upl 1 0"),
+    ("zpl", "zpl", "zpl [12] [01]"),
 ]
 
 #: Statements of other shapes: label, keyword, pattern, certainty.
 STATEMENTS = [
     ("all-permissive", "granted", "permission is hereby granted free of charge", 0.9),
     ("bsd", "redistribution", "redistribution and use in source and binary forms", 0.9),
+    ("apache", "apache", "licen[cs]ed to the apache software foundation", 0.9),
+    ("apache", "apache", "apache org licen[cs]es(?: licen[cs]e [12] [01])?", 0.9),
+    ("apache", "asf", "licen[cs]ed to the asf(?: under one or more contributor licen[cs]e agreements)?", 0.9),
+    ("apache", "compliance", "you may not use this (?:file|work|software) except in compliance with the licen[cs]e", 0.8),
+    ("artistic", "opensource", "opensource org licen[cs]es artistic", 0.9),
+    ("boost", "boost", "boost org licen[cs]e 1 0", 0.9),
+    ("boost", "organization", "free of charge to any person or organization obtaining a copy", 0.9),
+    ("bsd", "endorse", "names of(?: its| the)? contributors may be used to endorse or promote products", 0.9),
+    ("bsd", "retain", "redistributions of source code must retain the(?: above)? copyright notice", 0.9),
+    ("bsd", "opensource", "opensource org licen[cs]es bsd", 0.9),
+    ("cc-by", "creativecommons", "creativecommons org licen[cs]es by(?: [1-4] [05])?", 0.95),
+    ("cc-by-nc", "creativecommons", "creativecommons org licen[cs]es by nc(?: [1-4] [05])?", 0.95),
+    ("cc-by-nc-nd", "creativecommons", "creativecommons org licen[cs]es by nc nd(?: [1-4] [05])?", 0.95),
+    ("cc-by-nc-sa", "creativecommons", "creativecommons org licen[cs]es by nc sa(?: [1-4] [05])?", 0.95),
+    ("cc-by-nd", "creativecommons", "creativecommons org licen[cs]es by nd(?: [1-4] [05])?", 0.95),
+    ("cc-by-sa", "creativecommons", "creativecommons org licen[cs]es by sa(?: [1-4] [05])?", 0.95),
+    ("cc0", "creativecommons", "creativecommons org publicdomain zero", 0.95),
+    ("cc0", "waived", "has waived all copyright and related(?: or neighboring)? rights", 0.9),
     ("cc-by-nc", "nc", "cc by nc", 0.8),
     ("cc-by-nd", "nd", "cc by nd", 0.8),
     ("cc-by-sa", "sa", "cc by sa", 0.8),
     ("copyright", "copyright", "copyright(?: c)? (?:19|20)[0-9]{2}", 0.7),
+    ("epl", "eclipse", "eclipse org legal epl(?: v[12]0| 2 0)?", 0.9),
+    ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public licen[cs]e", 0.95),
+    ("gpl", "gnu", "gnu org licen[cs]es(?: old licen[cs]es)? gpl", 0.9),
+    ("agpl", "gnu", "gnu org licen[cs]es agpl", 0.9),
+    ("lgpl", "gnu", "gnu org licen[cs]es lgpl", 0.9),
+    ("isc", "distribute", "permission to use copy modify and(?: or)? distribute this software for any purpose", 0.9),
+    ("mit", "obtaining", "free of charge to any person obtaining a copy of this software", 0.9),
+    ("mit", "opensource", "opensource org licen[cs]es mit", 0.9),
+    ("mpl", "mozilla", "mozilla org mpl(?: 2 0)?", 0.9),
+    ("no-commercial-use", "commercial", "(?:not for|no) commercial use", 0.7),
+    ("no-reuse", "consent", "without the(?: prior)?(?: express)? written consent of the (?:author|publisher|copyright holder|owner)", 0.8),
     ("no-reuse", "reproduced", "may not be (?:reproduced|copied|redistributed) without(?: prior)?(?: written)? permission", 0.9),
     ("public-domain", "domain", "(?:released|dedicated|placed) (?:in|to|into) the public domain", 0.9),
+    ("public-domain", "domain", "this (?:work|file|software|text|image) is in the public domain", 0.9),
     ("proprietary", "proprietary", "proprietary and confidential", 0.9),
+    ("unlicense", "unencumbered", "free and unencumbered software(?: released into the public domain)?", 0.95),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented", 0.95),
 ]
 
 
@@ -100,9 +190,20 @@ def _whole_words(pattern: str) -> str:
     return f"(?i)(?<![^ ])(?:{pattern})(?![^ ])"
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for one of many words that tries each letter once, however many words share it."""
+    following: dict[str, list[str]] = {}
+    for word in words:
+        following.setdefault(word[:1], []).append(word[1:])
+    ends = following.pop("", None)
+    choices = [letter + _any_of(rest) for letter, rest in following.items()] + ([""] if ends else [])
+    return choices[0] if len(choices) == 1 else f"(?:{'|'.join(choices)})"
+
+
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """All rules as (priority, keyword, label, pattern, certainty); 0 is the highest priority."""
     rules = [(k, label, form.format(name=f"(?:{name})"), sure) for form, sure in FORMS for label, k, name in LICENSES]
+    rules += [(keyword, label, pattern, 0.85) for label, keyword, pattern in IDENTIFIERS]
     rules += [(keyword, label, pattern, sure) for label, keyword, pattern, sure in STATEMENTS]
     return [(i, keyword, label, _whole_words(p), sure) for i, (keyword, label, p, sure) in enumerate(rules)]
 
@@ -164,7 +265,7 @@ def license_scan(docs: DataFrame, text: str = "text") -> DataFrame:
     base = _whole_words("|".join(PHRASES.values()))
     words = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), _GAPS, " "))
     scanned = docs.withColumn("_words", words)
-    gate = F.regexp_extract_all("_words", F.lit(_whole_words("|".join(keywords))), F.lit(0))
+    gate = F.regexp_extract_all("_words", F.lit(_whole_words(_any_of(keywords))), F.lit(0))
     scanned = scanned.withColumn("_keywords", F.array_distinct(F.transform(F.array_distinct(gate), F.lower)))
     scanned = scanned.withColumn("_n", F.regexp_count("_words", F.lit(base)).cast("long"))
 

@@ -91,6 +91,22 @@ def test_contained_license_detections_go(spark):
     assert [r.score for r in got] == [0.95, 1.0, 0.0]
 
 
+def test_common_license_statements(spark):
+    want = {
+        "Released under GPLv3": "gpl", "License: MIT": "mit", "Apache-2.0": "apache", "(BSD-3-Clause)": "bsd",
+        "GPL-2.0-or-later": "gpl", "LGPLv2.1+": "lgpl", "CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+        "https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd",
+        "Licensed to the ASF under one or more contributor license agreements.": "apache",
+        "You may not use this file except in compliance with the License.": "apache",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "all-permissive,mit",
+        "the apache village by the river, mit Blick auf the open sea": "", "MIT researchers like python": "",
+    }
+    rows = licenses.license_scan(spark.createDataFrame([(t,) for t in want], "text string")).collect()
+    assert {r.text: r.labels for r in rows} == want
+    assert len(licenses.signature_rules()) == len({(r[2], r[3]) for r in licenses.signature_rules()})
+
+
 def test_training_texts_are_few_distinct_and_labelled(spark):
     docs = spark.createDataFrame(
         [(i, f"text {i % 50}", "x") for i in range(200)] + [(None, "no id", "x"), (900, None, "x"), (901, "unlabelled", "x")],

@@ -15,10 +15,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.storage import stored
@@ -29,6 +30,7 @@ _BLOCK = 1024
 _CONFIDENCE = 5.0
 
 
+@lru_cache(maxsize=256)
 def rotation(size: int, seed: int) -> np.ndarray:
     """A random orthogonal matrix, the same for a size and seed in every task."""
     q, r = np.linalg.qr(np.random.default_rng([seed, size]).standard_normal((size, size)))
@@ -36,21 +38,35 @@ def rotation(size: int, seed: int) -> np.ndarray:
 
 
 def binary_codes(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rotated signs (+1, -1) of unit vectors and each vector's inner product with its own scaled code."""
+    """Packed signs of the rotated unit vectors and each vector's inner product with its own scaled code."""
     rotated = unit @ rotation(unit.shape[1], 0)
-    signs = np.where(rotated >= 0, 1.0, -1.0).astype(np.float32)
-    return signs, np.abs(rotated).sum(1) / math.sqrt(unit.shape[1])
+    return np.packbits(rotated >= 0, axis=1), np.abs(rotated).sum(1) / math.sqrt(unit.shape[1])
 
 
-def possible_pairs(unit: np.ndarray, others: np.ndarray, signs: np.ndarray, own: np.ndarray, least: float) -> np.ndarray:
-    """Whether the estimated inner product of ``unit`` and coded ``others`` may reach ``least``, for all pairs."""
+def possible_pairs(unit: np.ndarray, codes: np.ndarray, own: np.ndarray, least: float) -> np.ndarray:
+    """Whether the estimated inner product of ``unit`` and coded vectors may reach ``least``, for all pairs."""
     size = unit.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
     rotated = (unit @ rotation(size, 0)).astype(np.float32)
     estimate = rotated @ signs.T / math.sqrt(size) / own
     error = np.sqrt(np.maximum(0, 1 - own**2)) / own / math.sqrt(max(1, size - 1))
     return estimate + _CONFIDENCE * error >= least
 
 
+def _unit_vectors(lists: list[list | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and unit vectors of the usable lists, those of one length together."""
+    by_length: dict[int, list[int]] = {}
+    for row, values in enumerate(lists):
+        if values:
+            by_length.setdefault(len(values), []).append(row)
+    for rows in by_length.values():
+        vectors = np.array([lists[r] for r in rows], np.float64)
+        largest = np.abs(vectors).max(1)
+        usable = np.isfinite(largest) & (largest > 0)
+        scaled = vectors[usable] / largest[usable, None]
+        yield np.array(rows)[usable], scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     """Links among (a, b) that connect the same nodes without cycles."""
     parent: dict[int, int] = {}
@@ -72,10 +88,9 @@ def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
 def _links(left: dict, right: dict | None, table: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Linked pairs within ``left`` or between both sides, each only in the first table where it meets."""
     other = right or left
-    signs, own = binary_codes(other["unit"])
-    possible = possible_pairs(left["unit"], other["unit"], signs, own, least)
+    possible = possible_pairs(left["unit"], other["code"], other["factor"], least)
     if right is None:
-        possible &= np.tri(len(signs), k=-1, dtype=bool)
+        possible &= np.tri(len(other["id"]), k=-1, dtype=bool)
     a, b = np.nonzero(possible)
     for begin in range(0, len(a), 1 << 16):
         x, y = a[begin : begin + (1 << 16)], b[begin : begin + (1 << 16)]
@@ -90,7 +105,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.999)
     ``vectors`` has vec_id, label and embedding. Returns vec_id, n_links (other vectors linked directly),
     component_id (the smallest vec_id reachable by links) and kept (whether that is the vector itself).
     ``recall`` is the expected share of pairs exactly at the threshold that meet in a bucket; nearer pairs meet
-    more often. Vectors without a label, null, zero, or with a null or non-finite component link with nothing.
+    more often. Vectors without a label, null, zero, or with a null or non-finite component link with nothing, and
+    vectors of different lengths never with each other.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>"))
     largest = rows.where("label is not null").groupBy("label").count().agg(F.max("count")).first()[0] or 1
@@ -101,48 +117,53 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.999)
 
     def describe(batches):
         for batch in batches:
-            labels, lists = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            out = []
-            for row, (vec_id, label, values) in enumerate(zip(batch.column(0).to_pylist(), labels, lists)):
-                vector = np.array(values if values is not None else [], np.float64)
-                norm = np.linalg.norm(vector / np.abs(vector).max()) * np.abs(vector).max() if np.abs(vector).max(initial=0) > 0 else 0.0
-                if label is None or not np.isfinite(norm) or norm == 0:
-                    out.append((vec_id, None, None, None, None))
-                    continue
-                unit = vector / norm
-                turns = -(-bits * tables // len(unit))
-                signs = np.concatenate([unit @ rotation(len(unit), 1 + t) for t in range(turns)]) >= 0
-                keys = signs[: bits * tables].reshape(tables, bits) @ (1 << np.arange(bits))
-                digest = hashlib.blake2b(unit.tobytes(), digest_size=16).digest()
-                out.append((vec_id, label, digest, unit.tobytes(), keys.astype(np.int32).tobytes()))
-            types = (pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary())
+            labels = batch.column(1).to_pylist()
+            out = [(None,) * 6] * len(labels)
+            lists = [v if label is not None else None for label, v in zip(labels, batch.column(2).to_pylist())]
+            for found, unit in _unit_vectors(lists):
+                size = unit.shape[1]
+                turned = [unit @ rotation(size, 1 + t) >= 0 for t in range(-(-bits * tables // size))]
+                signs = np.concatenate(turned, axis=1)[:, : bits * tables].reshape(len(unit), tables, bits)
+                keys = (signs @ (1 << np.arange(bits))).astype(np.int32)
+                for k, (row, code, factor) in enumerate(zip(found.tolist(), *binary_codes(unit))):
+                    vector = unit[k].tobytes()
+                    digest = hashlib.blake2b(vector, digest_size=16).digest()
+                    out[row] = (labels[row], digest, vector, code.tobytes(), float(factor), keys[k].tobytes())
+            types = (pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.binary())
+            columns = zip(*out) if out else [[]] * len(types)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), types)], names=["vec_id", "label", "digest", "unit", "keys"]
-            ) if out else batch.slice(0, 0)
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
+                names=["vec_id", "label", "digest", "unit", "code", "factor", "keys"],
+            )
 
-    described = stored(rows.mapInArrow(describe, "vec_id long, label string, digest binary, unit binary, keys binary"), "vectors")
+    schema = "vec_id long, label string, digest binary, unit binary, code binary, factor double, keys binary"
+    described = stored(rows.mapInArrow(describe, schema), "vectors")
+    parts = ("unit", "code", "factor", "keys")
     classes = stored(
         described.where("digest is not null and vec_id is not null").groupBy("label", "digest").agg(
-            F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("unit").alias("unit"), F.first("keys").alias("keys")
-        ),
+            F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight"),
+            F.first(F.struct(*parts)).alias("vector"),
+        ).select("label", "digest", "id", "weight", "vector.*"),
         "vector_classes",
     )
     key = F.substring(F.hex("keys"), F.col("table") * 8 + 1, F.lit(8))
-    dealt = classes.select("label", "id", F.posexplode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table", "_"), "keys")
-    dealt = dealt.select("id", "table", F.concat_ws("/", "label", F.octet_length("keys"), "table", key).alias("bucket"))
-    sized = dealt.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("n > 1")
+    length = F.octet_length("unit").alias("length")
+    dealt = classes.select("label", "id", length, "keys", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"))
+    dealt = dealt.select("id", "table", F.concat_ws("/", "label", "length", "table", key).alias("bucket"))
+    sized = dealt.join(dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket")
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
     sized = sized.withColumn("mine", mine).withColumn("theirs", F.explode(F.sequence(F.lit(0), blocks - 1)))
     task = F.concat_ws("/", "bucket", F.least("mine", "theirs"), F.greatest("mine", "theirs"))
     placed = sized.select("id", "table", task.alias("task"), (F.col("mine") <= F.col("theirs")).alias("first"), (F.col("mine") == F.col("theirs")).alias("alone"))
-    placed = placed.join(classes.select("id", "weight", "unit", "keys"), "id")
+    placed = placed.join(classes.select("id", "weight", *parts), "id")
 
     def side(rows: list[tuple]) -> dict:
-        ids, weights, units, keys = zip(*rows)
+        ids, weights, units, codes, factors, keys = zip(*rows)
         return {
             "id": np.array(ids), "weight": np.array(weights),
             "unit": np.frombuffer(b"".join(units), np.float64).reshape(len(rows), -1),
+            "code": np.frombuffer(b"".join(codes), np.uint8).reshape(len(rows), -1), "factor": np.array(factors),
             "keys": np.frombuffer(b"".join(keys), np.int32).reshape(len(rows), -1),
         }
 
@@ -169,7 +190,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.999)
         current, rows = None, []
         for batch in batches:
             out = []
-            columns = [batch.column(k).to_pylist() for k in (0, 1, 2, 3, 4, 0, 5, 6, 7)]
+            columns = [batch.column(k).to_pylist() for k in (0, 1, 2, 3, 4, 0, 5, 6, 7, 8, 9)]
             for row in zip(*columns):
                 if row[2] != current and rows:
                     out += search(rows) if len(rows) > 1 else []
@@ -179,7 +200,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.999)
             yield _found(out)
         yield _found(search(rows) if len(rows) > 1 else [])
 
-    ordered = placed.select("id", "table", "task", "first", "alone", "weight", "unit", "keys").repartition("task").sortWithinPartitions("task")
+    ordered = placed.select("id", "table", "task", "first", "alone", "weight", *parts).repartition("task").sortWithinPartitions("task")
     found = stored(ordered.mapInArrow(tasks, "id long, links long, other long"), "vector_links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     grouped = connected_components(found.where("id <> other"), "id", "other").toDF("id", "component")

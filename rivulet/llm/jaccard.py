@@ -32,7 +32,6 @@ GROUPS = 128
 _LEAF = 24
 #: Counters for how common shingles are; their number is fixed, so the table never grows with the corpus.
 _COUNTERS = 1 << 18
-_PART = 1 << 12
 #: About how many sets a chunk of a crowded block holds.
 _CHUNK = 1 << 12
 #: Candidate pairs held before they are passed on.
@@ -52,19 +51,13 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
             for _, data, offsets in text_slices(batch.column(0)):
                 sets = list(shingle_sets(data, offsets, words))
                 total += np.bincount(_counters(np.concatenate(sets)), minlength=_COUNTERS)
-        parts = total.reshape(-1, _PART)
-        yield pa.RecordBatch.from_pydict({"part": list(range(len(parts))), "counts": [p.tobytes() for p in parts]})
-
-    def add(key, table):
-        total = np.sum([np.frombuffer(c.as_py(), np.int64) for c in table.column("counts")], axis=0)
-        return pa.table({"part": [key[0].as_py()], "counts": [total.tobytes()]})
-
-    schema = "part long, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    total = np.zeros((_COUNTERS // _PART, _PART), np.int64)
-    for part, counts in parts:
-        total[part] = np.frombuffer(counts, np.int64)
-    return total.ravel()
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"counter": used, "n": total[used]})
+
+    counted = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(_COUNTERS, np.int64)
+    total[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    return total
 
 
 def shingle_points(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:

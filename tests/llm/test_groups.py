@@ -84,8 +84,10 @@ def test_near_vectors_match_brute_force(spark):
         for k in range(8):
             values = center if k < 2 else center + rng.standard_normal(8) * 0.1
             rows.append((len(rows), 1 + k % 2, values.tolist()))
+    rows += [(len(rows) + k, 1, [float(k), 1.0, 2.0]) for k in range(3)] + [(len(rows) + 3, 1, [1e200, 1e200, 2e200])]
     df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
-    good = {i: (label, np.array(v) / np.linalg.norm(v)) for i, label, v in rows[5:]}
+    good = {i: ((label, len(v)), np.array(v) / max(v, key=abs)) for i, label, v in rows[5:]}
+    good = {i: (kind, v / np.linalg.norm(v) * np.sign(rows[i][2][np.abs(v).argmax()])) for i, (kind, v) in good.items()}
     link = lambda a, b: a != b and a in good and b in good and good[a][0] == good[b][0] and good[a][1] @ good[b][1] >= 0.98
     want = _components([r[0] for r in rows], link)
     got = {r.vec_id: r for r in embeddings.near_vectors(df, recall=0.999999).collect()}
@@ -95,6 +97,19 @@ def test_near_vectors_match_brute_force(spark):
     assert embeddings.near_vectors(df.limit(0)).count() == 0
 
 
+def test_links_within_one_crowded_bucket(spark, monkeypatch):
+    """More near copies than a block holds, so that blocks are searched against each other."""
+    monkeypatch.setattr(embeddings, "_BLOCK", 16)
+    rng = np.random.default_rng(8)
+    center = rng.standard_normal(24)
+    near = [center + rng.standard_normal(24) * 0.14 for _ in range(100)]
+    df = spark.createDataFrame([(i, "a", v.tolist()) for i, v in enumerate(near)], "vec_id long, label string, embedding array<double>")
+    unit = np.array([v / np.linalg.norm(v) for v in near])
+    linked = unit @ unit.T >= 0.98
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(df, recall=0.9999999).collect()}
+    assert got == {i: int(linked[i].sum()) - 1 for i in range(100)} and 0 < linked.mean() < 1
+
+
 def test_fingerprints_within_radius_match_brute_force(spark):
     rng = random.Random(1)
     values = [rng.getrandbits(64) for _ in range(60)]

@@ -20,7 +20,7 @@ from rivulet.llm.bytewords import text_slices
 
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
-#: Pieces remembered per Python worker, some 80 MB; when full, those of the last texts stay, which costs time only.
+#: Pieces remembered per Python worker, some 80 MB; when full, only those met again stay, which costs time only.
 REMEMBERED = 300_000
 #: New pieces are encoded so many at a time as one text.
 _JOINED = 256
@@ -45,6 +45,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
+        self._met_again: set[str] = set()
         vocabulary = self._tokenizer.get_vocab()
         self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self._spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -78,8 +79,12 @@ class TextEncoder:
         known = self._known
         seen = set(chain.from_iterable(p[1:] for p in pieces))
         new = list(seen.difference(known))
+        again = seen.intersection(known)
+        self._met_again |= again
         if len(known) + len(new) > REMEMBERED:
-            known = self._known = {p: known[p] for p in seen.intersection(known)}
+            kept = self._met_again if len(self._met_again) <= REMEMBERED // 2 else again
+            known = self._known = {p: known[p] for p in kept}
+            self._met_again = set()
         known.update(self._encode_pieces(new))
         return [b"".join(chain((h,), map(known.__getitem__, p[1:]))) for h, p in zip(heads, pieces)]
 

@@ -16,28 +16,36 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 
 
-def _with_earlier(df: DataFrame, keys: Sequence[str], cell_order: Column, amount: Column) -> DataFrame:
-    """Add ``_earlier``: the sum of ``amount`` over the cells (column ``_cell``) before a row's own in its group."""
+def _with_earlier(df: DataFrame, keys: Sequence[str], cell_order: Column, amounts: dict[str, Column]) -> DataFrame:
+    """Add each of ``amounts`` by its name: its sum over the cells (column ``_cell``) before a row's own in its group."""
     names = [f"_key{i}" for i in range(len(keys))]
-    totals = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col("_cell").alias("_own")).agg(amount.alias("_total"))
+    totals = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col("_cell").alias("_own")).agg(
+        *[amount.alias(name) for name, amount in amounts.items()]
+    )
     before = Window.partitionBy(*names).orderBy(cell_order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(*names, "_own", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_earlier"))
+    earlier = totals.select(*names, "_own", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in amounts])
     same = F.col("_cell") == F.col("_own")
     for key, name in zip(keys, names):
         same = same & F.col(key).eqNullSafe(F.col(name))
     return df.join(earlier, same).drop(*names, "_own")
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], cell: Column, order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the rows of the group up to and including this one, in ``order``.
+def running_sums(df: DataFrame, keys: Sequence[str], cell: Column, order: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """Add each of ``values`` by its name: its sum over the rows of the group up to and including this one, in ``order``.
 
     ``cell`` must not be null and must grow with ``order``, rows tied on its first column sharing a cell. A null key
     is a group.
     """
-    celled = df.withColumn("_cell", cell).withColumn("_value", value)
+    celled = df.select("*", cell.alias("_cell"), *[value.alias(f"_value_{name}") for name, value in values.items()])
     within = Window.partitionBy(*keys, "_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = _with_earlier(celled.withColumn("_sum", F.sum("_value").over(within)), keys, F.asc("_own"), F.sum("_value"))
-    return summed.withColumn(name, F.col("_earlier") + F.col("_sum")).select(*df.columns, name)
+    summed = celled.select("*", *[F.sum(f"_value_{name}").over(within).alias(f"_sum_{name}") for name in values])
+    placed = _with_earlier(summed, keys, F.asc("_own"), {f"_earlier_{name}": F.sum(f"_value_{name}") for name in values})
+    return placed.select(*df.columns, *[(F.col(f"_earlier_{name}") + F.col(f"_sum_{name}")).alias(name) for name in values])
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], cell: Column, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """``running_sums`` of one value."""
+    return running_sums(df, keys, cell, order, {name: value})
 
 
 def rank_highest(df: DataFrame, keys: Sequence[str], value: str, cell: Column, name: str = "rank") -> DataFrame:
@@ -47,7 +55,7 @@ def rank_highest(df: DataFrame, keys: Sequence[str], value: str, cell: Column, n
     """
     celled = df.withColumn("_cell", cell)
     within = F.rank().over(Window.partitionBy(*keys, "_cell").orderBy(F.desc(value)))
-    ranked = _with_earlier(celled.withColumn("_rank", within), keys, F.desc("_own"), F.count(F.lit(1)))
+    ranked = _with_earlier(celled.withColumn("_rank", within), keys, F.desc("_own"), {"_earlier": F.count(F.lit(1))})
     return ranked.withColumn(name, (F.col("_earlier") + F.col("_rank")).cast("bigint")).select(*df.columns, name)
 
 

@@ -96,6 +96,16 @@ def login_fan_out(spark: SparkSession, data_dir: str, size: str = "30 seconds")
     return windowed.result(spark)
 
 
+def login_sessions(spark: SparkSession, data_dir: str, silence: int = 1800) -> DataFrame:
+    """Sessions of each login name, which end after ``silence`` seconds without an event.
+
+    Every row with a readable time counts, however late it comes, so a late event can join two sessions.
+    """
+    out, ck = _run(spark, "login_sessions")
+    parts = jobs.session_parts(jobs.parse_logins(_logins(spark, data_dir)), silence, out, ck).wait().result(spark)
+    return jobs.sessions(parts, silence)
+
+
 def _loan_frequency(spark: SparkSession, data_dir: str, keys: list[str], job: str, size: str) -> DataFrame:
     out, ck = _run(spark, job)
     loans = with_application_time(table_stream(spark, data_dir, LOANS, LOAN_SCHEMA))
@@ -134,6 +144,14 @@ SELECT login_id, name, status, time, {_EVENT_TS_SQL} AS event_ts, arrival_ts, ({
 FROM logins
 """
 
+LOGIN_SESSIONS_SQL = f"""
+SELECT name, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n, count(*) FILTER (WHERE status = 'success') AS n_success
+FROM (SELECT *, count(*) FILTER (WHERE ts > before + INTERVAL 30 MINUTE) OVER (PARTITION BY name ORDER BY ts) AS session
+      FROM (SELECT *, lag(ts) OVER (PARTITION BY name ORDER BY ts) AS before
+            FROM (SELECT name, status, {_EVENT_TS_SQL} AS ts FROM logins) WHERE ts IS NOT NULL))
+GROUP BY name, session
+"""
+
 RUNNING_LOGIN_COUNT_SQL = "SELECT name, count(*) AS n FROM logins GROUP BY name"
 
 SLIDING_LOGIN_COUNT_SQL = f"""

@@ -2,7 +2,8 @@
 
 Application time is UTC wall-clock text; unreadable times are left out. Phone numbers and applicant ids
 are exact text, so ``+86`` prefixes, dashes and empty strings are distinct keys and null is one group.
-Every delivered row counts, including an application sent twice.
+Every delivered row counts, including an application sent twice. The fraud signals (rings and velocity) instead
+compare bare phone numbers, and velocity counts an application once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import wall_clock_date, wall_clock_ts
+from rivulet.operators.activity import trailing_counts
 from rivulet.operators.graph import connected_components
 from rivulet.operators.split_groups import with_group_size
 from rivulet.operators.windows import bucket_counts, window_counts
@@ -127,3 +129,52 @@ def applicant_rings(loans: DataFrame) -> DataFrame:
 def loan_applicant_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of applicants who share phone numbers: a fraud signal."""
     return applicant_rings(_loans(spark, data_dir).select("user_id", "phone_no"))
+
+
+#: Spans before an application in which others are counted, in seconds.
+VELOCITY_SPANS = {"minute": 60, "hour": 3600, "day": 86400}
+
+LOAN_VELOCITY_SQL = f"""
+WITH applications AS (
+  SELECT appl_id, user_id, ts, nullif(regexp_replace(regexp_replace(phone_no, '[ -]', '', 'g'), '^\\+86', ''), '') AS phone
+  FROM (SELECT DISTINCT appl_id, user_id, phone_no, {_APPL_TS_SQL} AS ts FROM loan_applications)
+  WHERE ts IS NOT NULL)
+SELECT appl_id, ts AS appl_ts,
+       CASE WHEN phone IS NOT NULL THEN count(*) OVER phone_minute END AS phone_minute,
+       CASE WHEN phone IS NOT NULL THEN count(*) OVER phone_hour END AS phone_hour,
+       CASE WHEN phone IS NOT NULL THEN count(*) OVER phone_day END AS phone_day,
+       CASE WHEN user_id IS NOT NULL THEN count(*) OVER user_minute END AS user_minute,
+       CASE WHEN user_id IS NOT NULL THEN count(*) OVER user_hour END AS user_hour,
+       CASE WHEN user_id IS NOT NULL THEN count(*) OVER user_day END AS user_day,
+       CASE WHEN phone IS NOT NULL THEN count(DISTINCT user_id) OVER phone_day END AS phone_users_day
+FROM applications
+WINDOW phone_minute AS (PARTITION BY phone ORDER BY ts RANGE BETWEEN INTERVAL 59999999 MICROSECOND PRECEDING AND CURRENT ROW),
+       phone_hour AS (PARTITION BY phone ORDER BY ts RANGE BETWEEN INTERVAL 3599999999 MICROSECOND PRECEDING AND CURRENT ROW),
+       phone_day AS (PARTITION BY phone ORDER BY ts RANGE BETWEEN INTERVAL 86399999999 MICROSECOND PRECEDING AND CURRENT ROW),
+       user_minute AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN INTERVAL 59999999 MICROSECOND PRECEDING AND CURRENT ROW),
+       user_hour AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN INTERVAL 3599999999 MICROSECOND PRECEDING AND CURRENT ROW),
+       user_day AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN INTERVAL 86399999999 MICROSECOND PRECEDING AND CURRENT ROW)
+"""
+
+
+def application_velocity(loans: DataFrame) -> DataFrame:
+    """How often the phone number and the applicant of each application applied in the minute, hour and day before it.
+
+    One row per ``appl_id`` with a readable time. Each application counts itself and others of the same instant; a span
+    excludes its start. ``phone_users_day`` counts the distinct applicants behind ``phone_day``. Where the phone number
+    or the applicant is missing, the columns about it are null.
+    """
+    checkpoint_root(loans.sparkSession)
+    timed = with_application_time(loans.dropDuplicates(["appl_id"])).where("appl_ts is not null")
+    timed = timed.select("appl_id", "appl_ts", "user_id", bare_phone("phone_no").alias("phone")).checkpoint()
+    phone_spans = {f"phone_{span}": seconds for span, seconds in VELOCITY_SPANS.items()}
+    user_spans = {f"user_{span}": seconds for span, seconds in VELOCITY_SPANS.items()}
+    by_phone = trailing_counts(timed, "phone", "appl_ts", phone_spans, ("phone_users_day", "user_id", VELOCITY_SPANS["day"]))
+    by_user = trailing_counts(timed, "user_id", "appl_ts", user_spans)
+    scored = timed.join(by_phone, ["phone", "appl_ts"], "left").join(by_user, ["user_id", "appl_ts"], "left")
+    return scored.select("appl_id", "appl_ts", *phone_spans, *user_spans, "phone_users_day")
+
+
+def loan_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application scored by how often its phone number and its applicant applied shortly before."""
+    return application_velocity(_loans(spark, data_dir).select("appl_id", "appl_time", "user_id", "phone_no"))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.times import wall_clock_ts
-from rivulet.operators import words
+from rivulet.operators import activity, words
 from rivulet.operators.windows import grain_counts, window_counts
 from rivulet.sources.files import number_lines
 from rivulet.streaming import runner
@@ -187,6 +187,22 @@ def grain_metric(
     return metric(agg, out, checkpoint, "update", ["grain", "window_start", "name"], trigger)
 
 
+def session_parts(parsed: DataFrame, silence: int, out: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:
+    """Keep what ``sessions`` needs of each name and slot of ``silence`` seconds up to date, whatever order events come in.
+
+    The state is one small row per name and slot with an event. A name that logs in all day is spread over its slots.
+    """
+    totals = {"n": F.count(F.lit(1)), "n_success": F.count(F.when(F.col("status") == "success", 1))}
+    agg = activity.slots(parsed, ["name"], "event_ts", silence, totals)
+    return metric(agg, out, checkpoint, "update", ["name", "slot"], trigger)
+
+
+def sessions(parts: DataFrame, silence: int) -> DataFrame:
+    """Sessions of each name from the result of ``session_parts``, which may be read while the stream runs."""
+    joined = activity.spells(parts, ["name"], silence, ["n", "n_success"])
+    return joined.select("name", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "n", "n_success")
+
+
 def fan_out(
     stream: DataFrame,
     window_out: str,

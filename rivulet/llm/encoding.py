@@ -10,10 +10,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
+from contextlib import contextmanager
 from itertools import chain
+from threading import Timer
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from rivulet.llm.bytewords import text_slices
@@ -24,6 +26,8 @@ _SPACE_RUN = re.compile(r" (?:\s|$)")
 REMEMBERED = 300_000
 #: New pieces are encoded so many at a time as one text.
 _JOINED = 256
+#: An unused encoder is kept so long; tasks of one stage follow each other faster.
+IDLE_SECONDS = 3
 
 
 def cut_texts(text: str) -> list[str]:
@@ -89,11 +93,33 @@ class TextEncoder:
         return [b"".join(chain((h,), map(known.__getitem__, p[1:]))) for h, p in zip(heads, pieces)]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """One encoder, with its memory, for each tokenizer in a Python worker."""
+_encoders: dict[str, TextEncoder] = {}
+_resting: list[Timer] = []
+
+
+def _forget() -> None:
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def text_encoder(tokenizer_json: str):
+    """One encoder, with its memory, for each tokenizer in a Python worker.
+
+    Spark keeps idle workers for later stages, so all encoders go when no task has used one for ``IDLE_SECONDS``.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(tokenizer_json)
+    while _resting:
+        _resting.pop().cancel()
+    encoder = _encoders.get(tokenizer_json) or TextEncoder(tokenizer_json)
+    _encoders[tokenizer_json] = encoder
+    try:
+        yield encoder
+    finally:
+        timer = Timer(IDLE_SECONDS, _forget)
+        timer.daemon = True
+        timer.start()
+        _resting.append(timer)
 
 
 def read_tokenizer(path: str) -> str:
@@ -104,10 +130,10 @@ def read_tokenizer(path: str) -> str:
 
 def encoded_rows(batches, tokenizer_json: str, id_column: int = 0, text_column: int = 1):
     """Yield lists of ``(doc_id, ids)`` for Arrow batches, about two megabytes of text at a time."""
-    encoder = text_encoder(tokenizer_json)
-    for batch in batches:
-        ids, texts = batch.column(id_column), batch.column(text_column)
-        for first, _, offsets in text_slices(texts):
-            count = len(offsets) - 1
-            part = [t or "" for t in texts.slice(first, count).to_pylist()]
-            yield list(zip(ids.slice(first, count).to_pylist(), encoder.encode(part)))
+    with text_encoder(tokenizer_json) as encoder:
+        for batch in batches:
+            ids, texts = batch.column(id_column), batch.column(text_column)
+            for first, _, offsets in text_slices(texts):
+                count = len(offsets) - 1
+                part = [t or "" for t in texts.slice(first, count).to_pylist()]
+                yield list(zip(ids.slice(first, count).to_pylist(), encoder.encode(part)))

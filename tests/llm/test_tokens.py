@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm import bpe, packing, records
+from rivulet.llm import bpe, encoding, packing, records
 from rivulet.llm.checksums import crc32c
 from rivulet.llm.encoding import default_tokenizer, read_tokenizer, text_encoder
 
@@ -56,7 +58,8 @@ def test_cut_texts_encode_like_whole_ones():
     path = default_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
     texts = [t or "" for t in _texts()]
-    got = text_encoder(read_tokenizer(path)).encode(texts)
+    with text_encoder(read_tokenizer(path)) as encoder:
+        got = encoder.encode(texts)
     for text, ids in zip(texts, got):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
@@ -125,3 +128,14 @@ def test_plan_is_near_the_lower_bound():
 
 def test_the_tokenizer_folder_comes_from_the_environment():
     assert default_tokenizer("x.json") == os.path.join(os.environ["TOKENIZER_DIR"], "x.json")
+
+
+def test_an_unused_encoder_is_forgotten_and_made_again(monkeypatch):
+    monkeypatch.setattr(encoding, "IDLE_SECONDS", 0.05)
+    content = encoding.read_tokenizer(encoding.default_tokenizer("byte_bpe_50k.json"))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["two words", None]})
+    before = list(encoding.encoded_rows([batch], content))
+    assert content in encoding._encoders
+    time.sleep(0.5)
+    assert not encoding._encoders
+    assert list(encoding.encoded_rows([batch], content)) == before

@@ -15,6 +15,8 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
 SPACES = b" \t\n\v\f\r"
+#: Bytes to hash at once. Each takes some 80 bytes of memory, a part of which the worker keeps for the next run.
+HASHED_RUN = 1 << 19
 
 
 def text_slices(column: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

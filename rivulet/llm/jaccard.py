@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.bytewords import shingle_sets, text_slices
+from rivulet.llm.bytewords import HASHED_RUN, shingle_sets, text_slices
 from rivulet.llm.storage import stored
 from rivulet.operators.graph import connected_components
 
@@ -48,7 +48,7 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column(0)):
+            for _, data, offsets in text_slices(batch.column(0), HASHED_RUN):
                 sets = list(shingle_sets(data, offsets, words))
                 total += np.bincount(_counters(np.concatenate(sets)), minlength=_COUNTERS)
         used = np.flatnonzero(total)
@@ -69,7 +69,7 @@ def shingle_points(docs: DataFrame, words: int, percent: int, frequencies: np.nd
 
     def describe(batches):
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
+            for first, data, offsets in text_slices(batch.column(1), HASHED_RUN):
                 rows = []
                 for shingles in shingle_sets(data, offsets, words):
                     size = len(shingles)
@@ -268,7 +268,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
     def build(batches):
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
+            for first, data, offsets in text_slices(batch.column(1), HASHED_RUN):
                 sets = [s.view(np.int64) for s in shingle_sets(data, offsets, words)]
                 ids = batch.column(0).slice(first, len(sets))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.bytewords import text_slices, word_hashes
+from rivulet.llm.bytewords import HASHED_RUN, text_slices, word_hashes
 from rivulet.llm.logistic import sigmoid
 
 MEASURES = (
@@ -37,7 +37,7 @@ def measures(column: pa.Array) -> np.ndarray:
         kind[i, np.frombuffer(members, np.uint8)] = True
     kind[-1, 128:] = True
     parts = []
-    for _, data, offsets in text_slices(column):
+    for _, data, offsets in text_slices(column, HASHED_RUN):
         size = np.maximum(1, np.diff(offsets))
         words, first = word_hashes(data, offsets)
         count = np.diff(first)
@@ -52,7 +52,8 @@ def measures(column: pa.Array) -> np.ndarray:
         new[1:] = (words[order][1:] != words[order][:-1]) | (owner[1:] != owner[:-1])
         distinct = np.bincount(owner[new], minlength=len(count))
         for name, values in zip([*classes, "non_ascii"], kind):
-            sums = np.concatenate([[0], np.cumsum(values[data])])
+            sums = np.zeros(len(data) + 1, np.int64)
+            np.cumsum(values[data], out=sums[1:])
             table[:, MEASURES.index(name)] = (sums[offsets[1:]] - sums[offsets[:-1]]) / size
         table[:, MEASURES.index("repeated_words")] = repeated / np.maximum(1, count)
         table[:, MEASURES.index("distinct_words")] = distinct / np.maximum(1, count)

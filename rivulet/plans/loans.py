@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import wall_clock_date, wall_clock_ts
-from rivulet.operators.activity import trailing_counts
+from rivulet.operators.activity import with_trailing_counts
 from rivulet.operators.graph import connected_components
 from rivulet.operators.split_groups import with_group_size
 from rivulet.operators.windows import bucket_counts, window_counts
@@ -164,14 +164,12 @@ def application_velocity(loans: DataFrame) -> DataFrame:
     excludes its start. ``phone_users_day`` counts the distinct applicants behind ``phone_day``. Where the phone number
     or the applicant is missing, the columns about it are null.
     """
-    checkpoint_root(loans.sparkSession)
     timed = with_application_time(loans.dropDuplicates(["appl_id"])).where("appl_ts is not null")
-    timed = timed.select("appl_id", "appl_ts", "user_id", bare_phone("phone_no").alias("phone")).checkpoint()
+    timed = timed.select("appl_id", "appl_ts", "user_id", bare_phone("phone_no").alias("phone"))
     phone_spans = {f"phone_{span}": seconds for span, seconds in VELOCITY_SPANS.items()}
     user_spans = {f"user_{span}": seconds for span, seconds in VELOCITY_SPANS.items()}
-    by_phone = trailing_counts(timed, "phone", "appl_ts", phone_spans, ("phone_users_day", "user_id", VELOCITY_SPANS["day"]))
-    by_user = trailing_counts(timed, "user_id", "appl_ts", user_spans)
-    scored = timed.join(by_phone, ["phone", "appl_ts"], "left").join(by_user, ["user_id", "appl_ts"], "left")
+    by_phone = with_trailing_counts(timed, "phone", "appl_ts", phone_spans, ("phone_users_day", "user_id", VELOCITY_SPANS["day"]))
+    scored = with_trailing_counts(by_phone.drop("phone"), "user_id", "appl_ts", user_spans)
     return scored.select("appl_id", "appl_ts", *phone_spans, *user_spans, "phone_users_day")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from rivulet.plans import landing, logins, roster, scores, text
+from rivulet.plans import landing, loans, logins, roster, scores, text
 
 
 def formatted(df) -> str:
@@ -54,3 +55,10 @@ def test_no_python_evaluation(spark, sf_small, job):
     plan = formatted(job(spark, sf_small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+
+
+def test_application_velocity_shuffles_once_for_each_key(spark):
+    rows = spark.createDataFrame([("1", "2024-03-01 10:00:00", "ann", "555")], "appl_id string, appl_time string, user_id string, phone_no string")
+    plan = formatted(loans.application_velocity(rows))
+    # Copies of an application, phone numbers and applicants.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3

@@ -36,6 +36,17 @@ class StreamRun:
         runner.wait_all(self.queries, timeout_s)
         return self
 
+    def catch_up(self) -> StreamRun:
+        """Wait until all input that is there now is in the output; the queries go on and take what comes later."""
+        for query in self.queries:
+            query.processAllAvailable()
+        return self
+
+    def stop(self) -> StreamRun:
+        for query in self.queries:
+            query.stop()
+        return self
+
     def result(self, spark: SparkSession) -> DataFrame:
         if self.mode == "files":
             return spark.read.schema(self.schema).format(self.keys[0] if self.keys else "parquet").load(self.out)

@@ -9,8 +9,9 @@ into ``size / slide`` windows, which multiplies the rows the aggregation sees by
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import epoch_floor
@@ -49,30 +50,57 @@ def window_counts(
     )
 
 
-def grain_counts(df: DataFrame, ts: str, keys: str | Sequence[str], grains: dict[str, int], name: str = "n") -> DataFrame:
-    """Tumbling-window counts at several window lengths (in seconds) in one result, labelled by ``grain``.
+def slots_to_windows(slots: DataFrame, keys: str | Sequence[str], size: str, slide: str, name: str = "n") -> DataFrame:
+    """Sliding window counts from ``slots``, the ``window_counts`` in tumbling windows of length ``slide``.
 
-    One ``explode`` assigns every row to its window at each grain, so the table is scanned once and
-    grouped once, however many grains are asked for.
+    ``size`` must be a multiple of ``slide``, so that all rows of a slot lie in the same windows (see ``in_whole_slots``).
+    """
+    return _in_sliding_windows(slots, "window_start", keys, size, slide, F.sum(name).alias(name))
+
+
+def in_whole_slots(spark: SparkSession, size: str, slide: str) -> bool:
+    """Whether windows of length ``size`` consist of whole slots of length ``slide``."""
+    micros = [f"unix_micros(timestamp_seconds(0) + INTERVAL '{length}')" for length in (size, slide)]
+    return spark.sql(f"SELECT {micros[0]} % {micros[1]} = 0 AS whole").first().whole
+
+
+def sliding_counts(df: DataFrame, ts: str, keys: str | Sequence[str], size: str, slide: str, name: str = "n") -> DataFrame:
+    """``window_counts`` of a static table in sliding windows, for keys with few rows in a window."""
+    return _in_sliding_windows(df, ts, keys, size, slide, F.count(_one()).alias(name))
+
+
+def _in_sliding_windows(df: DataFrame, ts: str, keys: str | Sequence[str], size: str, slide: str, total: Column) -> DataFrame:
+    """``total`` per sliding window and key.
+
+    Nearly every row is a group of its own in each of its windows. Grouping before the shuffle would gather all of these
+    in memory and join few, so the rows are dealt out first, to ``spark.sql.shuffle.partitions`` tasks.
     """
     k = _cols(keys)
-    labelled = F.array(
-        *[
-            F.struct(F.lit(label).alias("grain"), epoch_floor(ts, seconds).alias("start"), F.lit(seconds).cast("bigint").alias("len"))
-            for label, seconds in grains.items()
-        ]
-    )
-    exploded = df.where(F.col(ts).isNotNull()).select(*k, F.explode(labelled).alias("_g"))
-    counted = exploded.groupBy(F.col("_g.grain").alias("grain"), F.col("_g.start").alias("window_start"), F.col("_g.len").alias("_len"), *k).agg(
-        F.count(_one()).alias(name)
-    )
-    return counted.select(
-        "grain",
-        "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.col("_len") * 1_000_000).alias("window_end"),
-        *k,
-        name,
-    )
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.select(F.window(ts, size, slide).alias("window"), *df.columns).repartition(tasks, "window", *k)
+    summed = dealt.groupBy("window", *k).agg(total)
+    values = [c for c in summed.columns if c not in ("window", *k)]
+    return summed.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *k, *values)
+
+
+def grain_counts(
+    df: DataFrame, ts: str, keys: str | Sequence[str], grains: dict[str, int], name: str = "n", count: Column | None = None
+) -> DataFrame:
+    """Tumbling-window counts of a static table at several window lengths (in seconds) in one result, labelled by ``grain``.
+
+    ``count`` says for how many events a row stands (default: one). Each grain is counted on its own, so a task
+    holds the groups of one grain at a time.
+    """
+    k = _cols(keys)
+    timed = df.where(F.col(ts).isNotNull())
+    total = F.count(_one()) if count is None else F.sum(count)
+
+    def counted(label: str, seconds: int) -> DataFrame:
+        per_window = timed.groupBy(epoch_floor(ts, seconds).alias("window_start"), *k).agg(total.alias(name))
+        end = F.timestamp_micros(F.unix_micros("window_start") + seconds * 1_000_000)
+        return per_window.select(F.lit(label).alias("grain"), "window_start", end.alias("window_end"), *k, name)
+
+    return reduce(DataFrame.unionByName, [counted(label, seconds) for label, seconds in grains.items()])
 
 
 def bucket_counts(df: DataFrame, bucket: Column, bucket_name: str, keys: str | Sequence[str], name: str = "n") -> DataFrame:

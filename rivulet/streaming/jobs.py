@@ -6,7 +6,8 @@ input and ``StreamRun.result`` reads the metric's final value back from the sink
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rivulet.functions.times import wall_clock_ts
+from rivulet.functions.times import epoch_floor, wall_clock_ts
 from rivulet.operators import activity, words
-from rivulet.operators.windows import grain_counts, window_counts
+from rivulet.operators.windows import bucket_counts, grain_counts, in_whole_slots, slots_to_windows, window_counts
 from rivulet.sources.files import number_lines
 from rivulet.streaming import runner
 from rivulet.streaming.sources import folder_stream
@@ -24,13 +25,14 @@ from rivulet.streaming.sources import folder_stream
 
 @dataclass
 class StreamRun:
-    """Running queries of one job and how to read the job's result."""
+    """Running queries of one job and how to read the job's result; ``finish`` turns the rows read into it."""
 
     queries: list[StreamingQuery]
     out: str
     schema: T.StructType
     mode: str
     keys: list[str] = field(default_factory=list)
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def wait(self, timeout_s: float | None = None) -> StreamRun:
         runner.wait_all(self.queries, timeout_s)
@@ -50,7 +52,8 @@ class StreamRun:
     def result(self, spark: SparkSession) -> DataFrame:
         if self.mode == "files":
             return spark.read.schema(self.schema).format(self.keys[0] if self.keys else "parquet").load(self.out)
-        return runner.final_state(spark, self.out, self.schema, self.mode, self.keys)
+        rows = runner.final_state(spark, self.out, self.schema, self.mode, self.keys)
+        return self.finish(rows) if self.finish else rows
 
 
 def metric(
@@ -193,9 +196,16 @@ def window_metric_sql(
 def grain_metric(
     parsed: DataFrame, grains: dict[str, int], out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamRun:
-    """Window counts per name at several window lengths in one stream, labelled by grain."""
-    agg = grain_counts(parsed, "event_ts", ["name"], grains)
-    return metric(agg, out, checkpoint, "update", ["grain", "window_start", "name"], trigger)
+    """Window counts per name at several window lengths in one stream, labelled by grain.
+
+    Each micro-batch adds its counts in windows of the longest length that divides all ``grains``; the result sums them
+    up to every grain. So an event is counted once as it streams in, and no state is kept.
+    """
+    unit = math.gcd(*grains.values())
+    counts = lambda rows: bucket_counts(rows, epoch_floor("event_ts", unit), "unit_start", "name")
+    run = _written_batches(parsed, counts, out, checkpoint, trigger, "parts")
+    run.finish = lambda parts: grain_counts(parts, "unit_start", ["name"], grains, count=F.col("n"))
+    return run
 
 
 def session_parts(parsed: DataFrame, silence: int, out: str, checkpoint: str, trigger: dict | None = None) -> StreamRun:

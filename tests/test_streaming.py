@@ -147,3 +147,18 @@ def test_waiting_files_meet_the_watermark_of_all_batches_before(spark, scratch):
             parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA, max_files=1), fraction=False)
             run = jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds", watermark="10 seconds").wait(600)
     assert sorted((r.window_start.strftime("%H:%M:%S"), r.n) for r in run.result(spark).collect()) == [("21:07:00", 2), ("21:09:00", 1)]
+
+
+def _minutes(run, spark):
+    return sorted((r.window_start.strftime("%H:%M:%S"), r.n) for r in run.result(spark).collect())
+
+
+def _kept(run):
+    return sum(s["numRowsTotal"] for s in run.queries[0].lastProgress["stateOperators"])
+
+
+def test_grains_need_no_state(spark, scratch):
+    _land(spark, f"{scratch}/landing", 0, [(1, "ida", "2023-11-20 21:07:15", "success", "2023-11-20 22:00:00")])
+    parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))
+    run = jobs.grain_metric(parsed, {"minute": 60, "hour": 3600}, f"{scratch}/out", f"{scratch}/ck").wait(600)
+    assert _minutes(run, spark) == [("21:00:00", 1), ("21:07:00", 1)] and _kept(run) == 0

@@ -66,15 +66,18 @@ def metric(
     name: str | None = None,
     state_partitions: int | None = None,
     prompt_watermark: bool = False,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamRun:
     """Start an aggregating stream whose batches go to ``out``; ``keys`` identify a result row.
 
+    ``finish`` may sum up what a batch emits before it is written; it must keep the columns.
+
     ``state_partitions`` sets how many partitions hold the aggregation state (default: the session's shuffle partitions).
     A stream of many small batches over a small state runs faster with few. See ``runner.start_with_state_settings``
     for ``prompt_watermark``.
     """
     keep = runner.COMPLETE_RESULTS if mode == "complete" else None
-    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions, keep, prompt_watermark)
+    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions, keep, prompt_watermark, finish)
     return StreamRun([q], out, runner.batch_schema(agg), mode, list(keys))
 
 
@@ -159,8 +162,16 @@ def window_metric(
     name: str = "n",
     trigger: dict | None = None,
 ) -> StreamRun:
-    """Event-time window counts per key; with ``watermark`` late rows for closed windows are dropped."""
+    """Event-time window counts per key; with ``watermark`` late rows for closed windows are dropped.
+
+    Where each batch emits the complete result, the state of sliding windows is the counts in slots of length ``slide``,
+    and each batch sums them up to windows: an event is kept once, not once for each window it lies in.
+    """
     timed = parsed.where(F.col(ts).isNotNull())
+    if slide and mode == "complete" and not watermark and in_whole_slots(parsed.sparkSession, size, slide):
+        slots = window_counts(timed, ts, keys, slide, name=name)
+        to_windows = lambda batch: slots_to_windows(batch, keys, size, slide, name)
+        return metric(slots, out, checkpoint, mode, ["window_start", *keys], trigger, finish=to_windows)
     agg = window_counts(timed, ts, keys, size, slide, watermark, name)
     return metric(agg, out, checkpoint, mode, ["window_start", *keys], trigger, prompt_watermark=watermark is not None)
 

@@ -157,6 +157,17 @@ def _kept(run):
     return sum(s["numRowsTotal"] for s in run.queries[0].lastProgress["stateOperators"])
 
 
+def test_sliding_windows_keep_an_event_once(spark, scratch):
+    _land(spark, f"{scratch}/landing", 0, [(1, "ida", "2023-11-20 21:07:15", "success", "2023-11-20 22:00:00")])
+    parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))
+    even, uneven = (
+        jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/{size}", f"{scratch}/ck{size}", f"{size} seconds", "10 seconds", mode="complete").wait(600)
+        for size in (30, 15)
+    )
+    assert _minutes(even, spark) == [("21:06:50", 1), ("21:07:00", 1), ("21:07:10", 1)] and _kept(even) == 1
+    assert _minutes(uneven, spark) == [("21:07:10", 1)]
+
+
 def test_grains_need_no_state(spark, scratch):
     _land(spark, f"{scratch}/landing", 0, [(1, "ida", "2023-11-20 21:07:15", "success", "2023-11-20 22:00:00")])
     parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))

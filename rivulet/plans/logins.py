@@ -14,7 +14,7 @@ from rivulet.functions.times import epoch_floor, month_start, wall_clock_ts
 from rivulet.operators import aggregates as agg
 from rivulet.operators import ordering, transforms
 from rivulet.operators.split_groups import running_sum
-from rivulet.operators.windows import batch_end, batch_start, bucket_counts, replay_watermark_counts, window_counts
+from rivulet.operators.windows import batch_end, batch_start, bucket_counts, replay_watermark_counts, sliding_counts, window_counts
 from rivulet.sources.tables import LOGINS, read_table
 
 ARRIVAL_BATCH = "10 seconds"
@@ -166,7 +166,7 @@ GROUP BY 1, 2
 
 def batch_sliding_login_count(spark: SparkSession, data_dir: str, size: str = "20 seconds", slide: str = ARRIVAL_BATCH) -> DataFrame:
     """Every ``slide``, logins per name over the last ``size`` of arrivals."""
-    counted = window_counts(_logins(spark, data_dir), "arrival_ts", "name", size, slide)
+    counted = sliding_counts(_logins(spark, data_dir), "arrival_ts", "name", size, slide)
     return counted.select("window_end", "name", "n")
 
 
@@ -184,7 +184,7 @@ def batch_window_distinct_users(spark: SparkSession, data_dir: str, size: str =
     Rows are first reduced to one per (window, name) with its row count, so the distinct count is a
     plain count over an already grouped table.
     """
-    per_name = window_counts(_logins(spark, data_dir), "arrival_ts", "name", size, slide)
+    per_name = sliding_counts(_logins(spark, data_dir), "arrival_ts", "name", size, slide)
     return per_name.groupBy("window_end").agg(
         F.count("name").alias("users"), F.sum("n").alias("rows")
     )

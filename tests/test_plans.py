@@ -62,3 +62,9 @@ def test_application_velocity_shuffles_once_for_each_key(spark):
     plan = formatted(loans.application_velocity(rows))
     # Copies of an application, phone numbers and applicants.
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
+
+
+def test_sliding_arrival_windows_are_not_grouped_before_the_shuffle(spark, sf_small):
+    for job in (logins.batch_sliding_login_count, logins.batch_window_distinct_users):
+        tree = formatted(job(spark, sf_small)).partition("\n(1)")[0]
+        assert "Expand" in tree and "HashAggregate" not in tree[tree.rindex("Exchange") :]

@@ -173,3 +173,10 @@ def test_grains_need_no_state(spark, scratch):
     parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))
     run = jobs.grain_metric(parsed, {"minute": 60, "hour": 3600}, f"{scratch}/out", f"{scratch}/ck").wait(600)
     assert _minutes(run, spark) == [("21:00:00", 1), ("21:07:00", 1)] and _kept(run) == 0
+
+
+def test_latest_rows_are_found_without_sorting(spark, scratch):
+    _land(spark, f"{scratch}/landing", 0, [(1, "ida", "2023-11-20 21:07:15", "success", "2023-11-20 22:00:00")])
+    parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))
+    run = jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds").wait(600)
+    assert "SortAggregate" not in run.result(spark)._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import words
@@ -69,20 +69,24 @@ FROM text_lines
 """
 
 
+def _batch_number(interval: str) -> Column:
+    """The start of a line's arrival batch in epoch seconds, which names the batch's folder."""
+    return F.unix_seconds(batch_start("arrival_ts", interval))
+
+
 def write_batch_text_dirs(lines: DataFrame, out: str, interval: str = ARRIVAL_BATCH, prefix: str = "batch") -> None:
     """Write each arrival batch's lines to its own text folder ``<prefix>=<batch start, epoch seconds>``.
 
     Batches without lines get no folder, and rewriting a batch replaces only its folder.
     """
-    keyed = lines.select(
-        F.unix_seconds(batch_start("arrival_ts", interval)).alias(prefix), "line_id", "value"
-    )
+    keyed = lines.select(_batch_number(interval).alias(prefix), "line_id", "value")
     files.write_text_groups(keyed, out, prefix, [F.col("line_id")])
 
 
 def batch_text_dirs(spark: SparkSession, data_dir: str, interval: str = ARRIVAL_BATCH, prefix: str = "batch") -> DataFrame:
     """One text folder per arrival batch, read back as (batch_start, value)."""
     out = f"{new_run_dir(spark, 'batch_text_dirs')}/lines"
-    write_batch_text_dirs(_lines(spark, data_dir), out, interval, prefix)
-    back = spark.read.schema(f"value string, {prefix} bigint").text(out)
+    lines = _lines(spark, data_dir)
+    write_batch_text_dirs(lines, out, interval, prefix)
+    back = files.read_text_groups(lines.select(_batch_number(interval).alias(prefix)), out, prefix)
     return back.select(F.timestamp_seconds(prefix).alias("batch_start"), "value")

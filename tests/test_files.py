@@ -96,6 +96,19 @@ def test_rewriting_a_group_replaces_only_its_folder(spark, scratch):
     assert sorted((r.file, r.line_no, r.value) for r in back.collect()) == [("g1", 1, "a"), ("g1", 2, "b"), ("g2", 1, "c")]
 
 
+def test_text_groups_read_back_unchanged_from_one_file_each(spark, scratch):
+    # Made-up lines; group names hold characters that a folder name cannot.
+    rows = [("a/b: 1%", 1, "x\ry"), ("a/b: 1%", 2, ""), ("é=[^]", 3, "  "), (None, 4, "日本"), ("_h", 5, "z")]
+    df = spark.createDataFrame(rows, "grp string, line_id long, value string")
+    files.write_text_groups(df, f"{scratch}/t", "grp", [F.col("line_id")])
+    for _ in range(2):
+        back = files.read_text_groups(df, f"{scratch}/t", "grp")
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(((g, v) for g, _, v in rows), key=str)
+        assert {r.grp for r in spark.read.schema("value string, grp string").text(f"{scratch}/t").collect()} == {r[0] for r in rows}
+        # The second round reads folders that were written anew over the first ones.
+        files.write_text_groups(df, f"{scratch}/t", "grp", [F.col("line_id")])
+
+
 def test_score_files_split_into_table_and_quarantine(spark, scratch):
     # Made-up records: each bad one breaks another rule.
     good_csv, bad_csv = ["ann , art,7", '"bo",, 8.5 ', ",music,", "cy,art,"], ["dee,art", "eli,art,1,retake", "fay,art,eighty", "gus,art,1e1", "hal,art,NaN"]

@@ -16,13 +16,14 @@ from threading import Timer
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rivulet.llm.bytewords import text_slices
 
 _CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" (?:\s|$)")
-#: Pieces remembered per Python worker, some 80 MB; when full, only those met again stay, which costs time only.
+#: Pieces remembered per Python worker, at most some 80 MB; forgetting some costs time only.
 REMEMBERED = 300_000
 #: New pieces are encoded so many at a time as one text.
 _JOINED = 256
@@ -30,11 +31,6 @@ _JOINED = 256
 IDLE_SECONDS = 3
 
 
-def cut_texts(text: str) -> list[str]:
-    """Cut at every space before a visible character; these spaces go."""
-    return _CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-
-
 def default_tokenizer(name: str) -> str:
     """The tokenizer file ``name`` in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -48,8 +44,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-        self._met_again: set[str] = set()
+        self._pieces = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_binary())
+        #: The call that met each remembered piece last.
+        self._met = np.zeros(0, np.int64)
+        self._calls = 0
         vocabulary = self._tokenizer.get_vocab()
         self._spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self._spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
@@ -58,7 +57,7 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece with the space before it.
 
         Pieces without inner spaces are joined; each begins at a token that begins with a space, and no other does.
@@ -69,28 +68,46 @@ class TextEncoder:
         ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
         cuts = (4 * np.append(np.flatnonzero(self._spaced[ids]), len(ids))).tolist()
         if len(cuts) != len(plain) + 1:
-            return dict(zip(pieces, self._encode([" " + p for p in pieces])))
+            return self._encode([" " + p for p in pieces])
         data = ids.tobytes()
-        encoded = {p: data[a:b] for p, a, b in zip(plain, cuts, cuts[1:])}
-        others = [p for p in pieces if " " in p]
-        encoded.update(zip(others, self._encode([" " + p for p in others])))
-        return encoded
+        encoded = (data[a:b] for a, b in zip(cuts, cuts[1:]))
+        others = iter(self._encode([" " + p for p in pieces if " " in p]))
+        return [next(others if " " in p else encoded) for p in pieces]
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """Ids of distinct pieces; when too many are remembered, those not met for longest go."""
+        place = pc.index_in(pieces, self._pieces)
+        new = pieces.filter(pc.is_null(place))
+        encoded = self._encode_pieces(new.to_numpy(zero_copy_only=False).tolist())
+        place = place.fill_null(-1).to_numpy().astype(np.int64)
+        place[place < 0] = np.arange(len(self._pieces), len(self._pieces) + len(new))
+        known = pa.concat_arrays([self._pieces, new])
+        ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.large_binary())])
+        found = ids.take(pa.array(place))
+        self._calls += 1
+        met = np.append(self._met, np.zeros(len(new), np.int64))
+        met[place] = self._calls
+        if len(known) > REMEMBERED:
+            kept = np.argsort(-met, kind="stable")[: REMEMBERED // 2]
+            known, ids, met = known.take(pa.array(kept)), ids.take(pa.array(kept)), met[kept]
+        self._pieces, self._ids, self._met = known, ids, met
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [any(s in t for s in self._special) for t in texts]
-        pieces = [[t] if w else cut_texts(t) for t, w in zip(texts, whole)]
-        heads = self._encode([p[0] for p in pieces])
-        known = self._known
-        seen = set(chain.from_iterable(p[1:] for p in pieces))
-        new = list(seen.difference(known))
-        again = seen.intersection(known)
-        self._met_again |= again
-        if len(known) + len(new) > REMEMBERED:
-            kept = self._met_again if len(self._met_again) <= REMEMBERED // 2 else again
-            known = self._known = {p: known[p] for p in kept}
-            self._met_again = set()
-        known.update(self._encode_pieces(new))
-        return [b"".join(chain((h,), map(known.__getitem__, p[1:]))) for h, p in zip(heads, pieces)]
+        spaced = [w or _SPACE_RUN.search(t) is not None for t, w in zip(texts, whole)]
+        even = pc.split_pattern(pa.array([t for t, s in zip(texts, spaced) if not s], pa.large_string()), " ")
+        others = [[t] if w else _CUT.split(t) for t, w, s in zip(texts, whole, spaced) if s]
+        pieces = pa.concat_arrays([even, pa.array(others, even.type)])
+        heads = self._encode(pc.list_element(pieces, 0).to_pylist())
+        coded = pc.list_slice(pieces, 1).flatten().dictionary_encode()
+        _, offsets, data = self._piece_ids(coded.dictionary).take(coded.indices).buffers()
+        ends = np.cumsum(pc.list_value_length(pieces).to_numpy() - 1)
+        cuts = np.frombuffer(offsets, np.int64)[np.append(0, ends)].tolist()
+        data = memoryview(data or b"")
+        encoded = [b"".join((h, data[a:b])) for h, a, b in zip(heads, cuts, cuts[1:])]
+        places = np.argsort(np.argsort(spaced, kind="stable"), kind="stable").tolist()
+        return [encoded[k] for k in places]
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -99,7 +116,6 @@ _resting: list[Timer] = []
 
 def _forget() -> None:
     _encoders.clear()
-    pa.default_memory_pool().release_unused()
 
 
 @contextmanager
@@ -116,6 +132,8 @@ def text_encoder(tokenizer_json: str):
     try:
         yield encoder
     finally:
+        # Arrow keeps freed memory for each thread, so only the thread that used it can give it back.
+        pa.default_memory_pool().release_unused()
         timer = Timer(IDLE_SECONDS, _forget)
         timer.daemon = True
         timer.start()

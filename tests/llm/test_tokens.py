@@ -64,6 +64,22 @@ def test_cut_texts_encode_like_whole_ones():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_pieces_met_lately_are_not_encoded_again(monkeypatch):
+    """Also when pieces are forgotten between calls, every text has the library's ids."""
+    monkeypatch.setattr(encoding, "REMEMBERED", 40)
+    path = default_tokenizer("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    encoder = encoding.TextEncoder(read_tokenizer(path))
+    encode, asked = encoder._encode_pieces, []
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces: asked.extend(pieces) or encode(pieces))
+    for k in range(12):
+        texts = ["so the usual words, again", " ".join(f"w{k}x{i}" for i in range(9)), f"two  spaces {k}\n \n", ""]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+        assert len(encoder._pieces) <= 40
+    assert asked.count("usual") == asked.count("again") == 1
+
+
 def test_crc32c_known_values():
     assert [hex(v) for v in crc32c([b"123456789", b"\0" * 32, b"a", b""])] == ["0xe3069283", "0x8a9136aa", "0xc1d04330", "0x0"]
 

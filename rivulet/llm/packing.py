@@ -185,6 +185,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     """
     schema = pieces.schema
     column = schema.fieldNames().index(length)
+    # Stored before they are numbered: a task that also encodes would hold two Python workers at once.
+    pieces = stored(pieces, "pieces")
 
     def number(batches):
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)

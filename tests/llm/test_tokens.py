@@ -134,6 +134,14 @@ def test_pieces_and_places(spark):
         assert end <= 64
 
 
+def test_packing_tasks_hold_one_python_worker(spark, monkeypatch):
+    plans, store = [], packing.stored
+    monkeypatch.setattr(packing, "stored", lambda df, job: plans.append(df._jdf.queryExecution().toString()) or store(df, job))
+    packing.pack(packing.token_pieces(_docs(spark), default_tokenizer("byte_bpe_50k.json"), 64, 0), 64)
+    steps = [p.partition("== Physical Plan ==")[2].count("MapInArrow") for p in plans]
+    assert max(steps) == 1 and sum(steps) == 2
+
+
 def test_plan_is_near_the_lower_bound():
     lengths = np.random.default_rng(1).integers(1, 513, 20_000)
     plan = packing.sequence_plan(np.bincount(lengths, minlength=513))

@@ -2,8 +2,8 @@
 
 Byte-pair encoding has one answer for a word: the sequence in which no merge across a border between two
 neighbouring tokens would have come before the merges that formed them. So a greedy longest match is right
-if every pair of neighbours passes that test, and numpy tests the pairs of all new words together. Words with
-a failing pair are merged step by step.
+if every pair of neighbours passes that test. Words with a failing pair are merged step by step. Numpy takes each
+of these steps for all new words together, so that no word costs a Python loop of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import re
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,27 @@ from tokenizers import Tokenizer
 from rivulet.llm.bytewords import text_slices
 from rivulet.llm.encoding import REMEMBERED, read_tokenizer
 
-#: Texts of other characters are normalised by the tokenizer file's own rules instead of ``str.lower``.
+#: Texts of other characters are normalised and cut by the tokenizer file's own rules instead of Python's.
 _UNUSUAL = re.compile("[^\t-\r -~ -ɏ‐-―‘-‟•…€]")
+#: The letters and numbers among the usual characters, as parts of a character class.
+_USUAL_CLASSES = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ɏ", r"\p{N}": "0-9²³¹¼-¾"}
 _NEVER = np.int64(1) << 40
+#: Stands behind every word, whose own bytes never hold white space.
+_END = 32
+#: Longer words are merged one by one, as merging many together costs the square of their length.
+_LONG = 256
+#: Chunks of text to encode together, which bounds the memory this takes.
+_TOGETHER = 1 << 16
+
+
+def _shown_bytes() -> dict[int, int]:
+    """The byte for which each character stands in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {b: b for b in plain} | {256 + i: b for i, b in enumerate(sorted(set(range(256)).difference(plain)))}
 
 
 class Merges:
-    """The vocabulary and merge list of a BPE model, as arrays for testing many token pairs at once."""
+    """The vocabulary and merge list of a BPE model, as arrays for encoding many words at once."""
 
     def __init__(self, model: dict):
         vocabulary = model["vocab"]
@@ -42,12 +55,15 @@ class Merges:
         self.left = np.arange(count)
         self.right = np.arange(count)
         self.ranks: dict[tuple[int, int], int] = {}
-        self.merged: dict[tuple[int, int], int] = {}
+        #: The token that the merge of each rank makes.
+        self.merged: list[int] = []
         for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in model["merges"]):
             pair, whole = (vocabulary[a], vocabulary[b]), vocabulary[a + b]
-            self.ranks[pair], self.merged[pair] = rank, whole
+            self.ranks[pair] = rank
+            self.merged.append(whole)
             if self.rank[whole] < 0:
                 self.rank[whole], self.left[whole], self.right[whole] = rank, *pair
+        self._merged = np.array(self.merged, np.int64)
         keys = np.array([a * count + b for a, b in self.ranks], np.int64)
         order = np.argsort(keys)
         self._keys = np.append(keys[order], _NEVER)
@@ -55,8 +71,30 @@ class Merges:
         formed = np.flatnonzero(self.rank >= 0)
         sound = np.ones(count, bool)
         sound[formed] = self.compatible(self.left[formed], self.right[formed], self.rank[formed])
-        self.proposed = {t: n for t, n in vocabulary.items() if sound[n]}
-        self.longest = max(map(len, self.proposed))
+        shown = _shown_bytes()
+        self._inner = np.array([vocabulary[chr(c)] for c in sorted(shown, key=shown.get)])
+        self._last = np.array([vocabulary[chr(c) + self.end] for c in sorted(shown, key=shown.get)])
+        self._grow_tree({t: n for t, n in vocabulary.items() if sound[n]}, shown)
+
+    def _grow_tree(self, proposed: dict[str, int], shown: dict[int, int]) -> None:
+        """Arrange the tokens by their bytes, so that many words can look for their longest match together."""
+        nodes, steps, tokens = {b"": 0}, [], {}
+        for token, number in proposed.items():
+            ends = bool(self.end) and token.endswith(self.end)
+            spelled = (token.removesuffix(self.end) if ends else token).translate(shown).encode("latin-1")
+            if _END in spelled:
+                continue
+            spelled += bytes([_END]) * ends
+            for size in range(1, len(spelled) + 1):
+                if spelled[:size] not in nodes:
+                    nodes[spelled[:size]] = len(nodes)
+                    steps.append(nodes[spelled[: size - 1]] * 256 + spelled[size - 1])
+            tokens[nodes[spelled]] = number
+        order = np.argsort(steps)
+        self._steps = np.append(np.array(steps, np.int64)[order], _NEVER)
+        self._reached = np.append(order + 1, 0)
+        self._held = np.full(len(nodes), -1)
+        self._held[list(tokens)] = list(tokens.values())
 
     def _pair_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * self._count + b
@@ -86,28 +124,43 @@ class Merges:
             open_ = open_[~clash & (np.maximum(rx, ry) >= 0)]
         return good
 
-    def _propose(self, word: str) -> list[int]:
-        """Greedy longest match; the last token carries the end-of-word mark."""
-        found, at, size = [], 0, len(word)
-        while at < size:
-            for stop in range(min(size, at + self.longest), at, -1):
-                token = self.proposed.get(word[at:stop] + self.end if stop == size else word[at:stop])
-                if token is not None:
-                    break
-            else:
-                return []
-            found.append(token)
-            at = stop
-        return found
+    def _propose(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Greedy longest match of all words together; returns the words for which it found no way through.
+
+        ``out`` gets each token at the place of its first byte. A word's last token carries the end-of-word mark.
+        """
+        word, begin, at, stop = np.arange(len(starts)), starts.copy(), starts.copy(), starts.copy()
+        node, token = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+        lost = []
+        while len(word):
+            keys = node * 256 + data[at]
+            step = np.searchsorted(self._steps, keys)
+            hit = self._steps[step] == keys
+            node = np.where(hit, self._reached[step], 0)
+            at += hit
+            found = self._held[node]
+            longer = found >= 0
+            if self.end:
+                longer &= at != ends[word]
+            np.copyto(token, found, where=longer)
+            np.copyto(stop, at, where=longer)
+            over = np.flatnonzero(~hit)
+            if len(over):
+                out[begin[over]] = token[over]
+                lost.append(word[over[token[over] < 0]])
+                left = hit
+                left[over] = (token[over] >= 0) & (stop[over] < ends[word[over]])
+                begin[over] = at[over] = stop[over]
+                token[over] = -1
+                word, begin, at, stop, node, token = (x[left] for x in (word, begin, at, stop, node, token))
+        return np.concatenate(lost) if lost else word
 
-    def _merge(self, word: str) -> list[int]:
+    def _merge_one(self, parts: list[int]) -> list[int]:
         """Merge step by step: the earliest merge first, the leftmost of equals.
 
         Parts are linked to their neighbours and possible merges wait in a heap, so that a word's cost grows
         hardly faster than its length.
         """
-        vocabulary = self.proposed
-        parts = [vocabulary[c] for c in word[:-1]] + [vocabulary[word[-1] + self.end]]
         size = len(parts)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         rank_of = self.ranks.get
@@ -119,7 +172,7 @@ class Merges:
             # A part that went into its left neighbour is -1; a changed pair has another rank.
             if other >= size or rank_of((parts[at], parts[other])) != rank:
                 continue
-            parts[at], parts[other] = self.merged[parts[at], parts[other]], -1
+            parts[at], parts[other] = self.merged[rank], -1
             after[at] = following = after[other]
             if following < size:
                 before[following] = at
@@ -128,18 +181,72 @@ class Merges:
                     heappush(waiting, (new, left))
         return [p for p in parts if p >= 0]
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """The token ids of each word; words are written in the tokenizer's byte alphabet."""
-        found = [self._propose(w) for w in words]
-        sizes = np.array([len(f) for f in found], np.int64)
-        flat = np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))
-        owner = np.repeat(np.arange(len(words)), sizes)
-        inside = np.flatnonzero(owner[1:] == owner[:-1])
-        wrong = set(owner[inside[~self.compatible(flat[inside], flat[inside + 1])]].tolist())
-        wrong.update(np.flatnonzero(sizes == 0).tolist())
-        for i in wrong:
-            found[i] = self._merge(words[i]) if words[i] else []
-        return found
+    def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, out: np.ndarray) -> None:
+        """Merge words step by step, as ``_merge_one`` does, all words of equally many parts together."""
+        sizes = ends - starts
+        for begin, end in zip(starts[sizes > _LONG].tolist(), ends[sizes > _LONG].tolist()):
+            parts = self._merge_one([*self._inner[data[begin : end - 1]].tolist(), int(self._last[data[end - 1]])])
+            out[begin : begin + len(parts)] = parts
+        longest = int(sizes[sizes <= _LONG].max(initial=0))
+        begins, parts, ranks = np.zeros(0, np.int64), np.zeros((0, longest), np.int64), np.zeros((0, max(0, longest - 1)), np.int64)
+        for size in range(longest, 0, -1):
+            new = starts[sizes == size]
+            if len(new):
+                spelled = data[new[:, None] + np.arange(size)]
+                fresh = self._inner[spelled]
+                fresh[:, -1] = self._last[spelled[:, -1]]
+                begins, parts = np.concatenate([begins, new]), np.concatenate([parts, fresh])
+                ranks = np.concatenate([ranks, self._pair_ranks(fresh[:, :-1], fresh[:, 1:])])
+            first = ranks.argmin(1) if size > 1 else np.zeros(len(parts), np.int64)
+            rank = ranks[np.arange(len(parts)), first] if size > 1 else np.full(len(parts), _NEVER)
+            done = rank == _NEVER
+            out[begins[done][:, None] + np.arange(size)] = parts[done]
+            if size == 1:
+                break
+            begins, parts, ranks, first, rank = (x[~done] for x in (begins, parts, ranks, first, rank))
+            row = np.arange(len(parts))
+            parts[row, first] = self._merged[rank]
+            kept = np.ones(parts.shape, bool)
+            kept[row, first + 1] = False
+            parts = parts[kept].reshape(len(row), size - 1)
+            ranks = ranks[kept[:, 1:]].reshape(len(row), size - 2)
+            for left in (first - 1, first):
+                inside = np.flatnonzero((left >= 0) & (left < size - 2))
+                at = left[inside]
+                ranks[inside, at] = self._pair_ranks(parts[inside, at], parts[inside, at + 1])
+
+    def encode(self, data: np.ndarray) -> np.ndarray:
+        """Encode the words in ``data``, UTF-8 bytes with one space behind each word.
+
+        Returns an array as long as ``data`` with the tokens of each word in order, at places within the word, and
+        -1 at all others.
+        """
+        ends = np.flatnonzero(data == _END)
+        starts = np.append(0, ends[:-1] + 1)[: len(ends)]
+        out = np.full(len(data), -1)
+        wrong = np.zeros(len(ends), bool)
+        wrong[ends - starts > _LONG] = True
+        short = np.flatnonzero(~wrong)
+        wrong[short[self._propose(np.append(data, _END), starts[short], ends[short], out)]] = True
+        places = np.flatnonzero(out >= 0)
+        owner = np.repeat(np.arange(len(ends)), ends + 1 - starts)
+        inside = np.flatnonzero(owner[places[1:]] == owner[places[:-1]])
+        apart = ~self.compatible(out[places[inside]], out[places[inside + 1]])
+        wrong[owner[places[inside[apart]]]] = True
+        out[wrong[owner]] = -1
+        self._merge(data, starts[wrong], ends[wrong], out)
+        return out
+
+
+def _usual_words(pre_tokenizer: dict) -> re.Pattern | None:
+    """The file's own pattern of a word for ``re``, right for usual characters, or a line feed; None if it has no such."""
+    first, *others = pre_tokenizer.get("pretokenizers") or [pre_tokenizer]
+    rule = first.get("pattern", {}).get("Regex", "")
+    for name, letters in _USUAL_CLASSES.items():
+        rule = rule.replace(name, letters)
+    finds_words = first.get("behavior") == "Removed" and first.get("invert") and "\\p" not in rule and "(" not in rule
+    plain = all(o["type"] == "ByteLevel" and not o["use_regex"] and not o["add_prefix_space"] for o in others)
+    return re.compile(rule + "|\n") if finds_words and plain else None
 
 
 class WordEncoder:
@@ -155,6 +262,7 @@ class WordEncoder:
         for content, number in self._special.items():
             self.tokens.extend([""] * (number + 1 - len(self.tokens)))
             self.tokens[number] = content
+        self._pattern = _usual_words(model["pre_tokenizer"])
         self._ids: dict[str, bytes] = {}
 
     def _chunks(self, text: str) -> list[str]:
@@ -162,14 +270,35 @@ class WordEncoder:
             return text.lower().split()
         return [c for c in self._rules.normalizer.normalize_str(text).split(" ") if c]
 
+    def _words(self, chunks: list[str]) -> list[str]:
+        """The words of all chunks, with a line feed after those of each chunk."""
+        words, usual = [], []
+        for chunk in chunks:
+            if self._pattern and not _UNUSUAL.search(chunk):
+                usual.append(chunk)
+                continue
+            if usual:
+                words += self._pattern.findall("\n".join(usual) + "\n")
+                usual = []
+            words += [chunk[a:b] for _, (a, b) in self._rules.pre_tokenizer.pre_tokenize_str(chunk)]
+            words.append("\n")
+        return words + self._pattern.findall("\n".join(usual) + "\n") if usual else words
+
     def _learn(self, chunks: set[str]) -> None:
         new = list(chunks.difference(self._ids))
         if len(self._ids) + len(new) > REMEMBERED:
             self._ids = {c: self._ids[c] for c in chunks.intersection(self._ids)}
-        words = [[w for w, _ in self._rules.pre_tokenizer.pre_tokenize_str(c)] for c in new]
-        encoded = iter(self._merges.encode(list(chain.from_iterable(words))))
-        for chunk, own in zip(new, words):
-            self._ids[chunk] = array("I", chain.from_iterable(next(encoded) for _ in own)).tobytes()
+        for first in range(0, len(new), _TOGETHER):
+            part = new[first : first + _TOGETHER]
+            data = np.frombuffer(" ".join([*self._words(part), ""]).encode(), np.uint8)
+            feeds = np.flatnonzero(data == 10)
+            own = np.ones(len(data), bool)
+            own[feeds] = own[feeds + 1] = False
+            tokens = self._merges.encode(data[own])
+            found = np.append(0, np.cumsum(tokens >= 0))
+            cuts = (4 * found[feeds - 2 * np.arange(len(feeds))]).tolist()
+            ids = tokens[tokens >= 0].astype("<u4").tobytes()
+            self._ids.update(zip(part, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""

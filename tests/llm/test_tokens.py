@@ -54,6 +54,34 @@ def test_long_words_merge_like_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
 
 
+def test_new_words_cost_little_more_than_in_the_library(monkeypatch):
+    """60,000 different words, of which most need merging."""
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
+    path = default_tokenizer("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), bpe.WordEncoder(read_tokenizer(path))
+    rng = random.Random(4)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(6, 14))) for _ in range(60_000)]
+    texts = [" ".join(words[k : k + 1000]) for k in range(0, len(words), 1000)]
+    begin = time.process_time()
+    found = encoder.encode(texts)
+    middle = time.process_time()
+    wanted = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    end = time.process_time()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == wanted
+    assert middle - begin < 2.5 * (end - middle)
+
+
+def test_words_of_all_lengths_and_scripts_match_the_library():
+    """Made-up words around the length from which they are merged one by one, mixed with signs and other scripts."""
+    path = default_tokenizer("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), bpe.WordEncoder(read_tokenizer(path))
+    rng = random.Random(6)
+    letters = ["etaoinshr", "ab", "'stredvm \"", "éßÀ×÷²¼ªº1a'’“", "日本語中文字的", "привет", "ȺƁİa'"]
+    texts = ["".join(rng.choices(own, k=k)) for own in letters for k in (1, 2, 9, 85, 86, 255, 256, 257, 700) for _ in range(5)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_cut_texts_encode_like_whole_ones():
     path = default_tokenizer("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

tumbling_login_count: read event times by a cast

Symptom: Reading the login feed took a large part of the CPU time of tumbling_login_count, though it only parses a time and counts.
Evidence: A profile showed 23 % of the sampled Java time in DateTimeFormatter; the plan parses each time twice, for the filter and for the value.
Fix: The text is already checked against the exact layout, so a cast now reads it; text with a line break after the time stays unreadable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 716 s, shuffle 1.58 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4223 -> 3048 s, shuffle 9.44 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.57 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 757 -> 669 s, shuffle 1.34 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact layouts accepted: seconds, optionally followed by a dot and 1 to 6 fraction digits.
-SECONDS_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-FRACTION_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SECONDS_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+FRACTION_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,12 +20,13 @@ def _col(c: Column | str) -> Column:
 
 
 def wall_clock_ts(text: Column | str, fraction: bool = True) -> Column:
-    """Parse UTC wall-clock text to a timestamp; null when the text is not an exact, real time."""
+    """Parse UTC wall-clock text to a timestamp; null when the text is not an exact, real time.
+
+    The layout is checked first, so a cast can read the time, which takes far less work than a formatter with a pattern.
+    """
     t = _col(text)
     layout = FRACTION_LAYOUT if fraction else SECONDS_LAYOUT
-    pattern = "yyyy-MM-dd HH:mm:ss[.SSSSSS]X" if fraction else "yyyy-MM-dd HH:mm:ssX"
-    parsed = F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit(pattern))
-    return F.when(t.rlike(layout), parsed)
+    return F.when(t.rlike(layout), F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 
 def wall_clock_date(text: Column | str, fraction: bool = True) -> Column:

@@ -133,6 +133,19 @@ def test_wall_clock_times(spark):
     assert exact == [True, False, False, False, False, False]
 
 
+def test_wall_clock_times_are_exact_instants_whatever_follows_them(spark):
+    texts = ["2024-02-29 23:59:59.000001", "2024-03-01 10:00:00.5", "0001-01-01 00:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(F.unix_micros(wall_clock_ts("t"))).collect()] == [
+        1709251199000001, 1709287200500000, -62135596800000000,
+    ]
+    ends = ["\n", "\r\n", ".5\n", " ", "Z", "+01:00", ".", ".1234567"]
+    wrong = [f"2024-03-01 10:00:00{end}" for end in ends] + ["2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024-00-01 10:00:00"]
+    df = spark.createDataFrame([(t,) for t in wrong], "t string")
+    for fraction in (True, False):
+        assert df.where(wall_clock_ts("t", fraction).isNotNull()).count() == 0
+
+
 def test_delimited_parse_quarantines_bad_lines(spark):
     # Made-up landed lines, some deliberately damaged.
     lines = ["a,math,92", "b, english , 85.5 ,retake", "c,math", "d,math,eighty", "", "e,math,"]

@@ -68,3 +68,7 @@ def test_sliding_arrival_windows_are_not_grouped_before_the_shuffle(spark, sf_sm
     for job in (logins.batch_sliding_login_count, logins.batch_window_distinct_users):
         tree = formatted(job(spark, sf_small)).partition("\n(1)")[0]
         assert "Expand" in tree and "HashAggregate" not in tree[tree.rindex("Exchange") :]
+
+
+def test_event_times_are_read_without_a_formatter(spark, sf_small):
+    assert "gettimestamp" not in formatted(logins.tumbling_login_count_batch(spark, sf_small))

tumbling_login_count: do not count the rows of the state

Symptom: Keeping the counts in the state store took more than half of the CPU time of tumbling_login_count.
Evidence: With Spark's setting trackTotalNumberOfRows, RocksDB looks up every key once more before each write, only to report the number of rows it holds.
Fix: A stream can now be started without that number. This job ends with its input and nobody reads it, so it does without; all other streams report it as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 716 s, shuffle 1.58 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4223 -> 3048 s, shuffle 9.44 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.57 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 757 -> 669 s, shuffle 1.34 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -61,7 +61,8 @@ def tumbling_login_count(spark: SparkSession, data_dir: str, size: str = "30 sec
     """Logins per name in tumbling event-time windows, changed rows emitted each batch."""
     out, ck = _run(spark, "tumbling_login_count")
     parsed = jobs.parse_logins(_logins(spark, data_dir))
-    run = jobs.window_metric(parsed, "event_ts", ["name"], out, ck, size, mode="update")
+    # The job ends with its input, so nobody watches how its state grows.
+    run = jobs.window_metric(parsed, "event_ts", ["name"], out, ck, size, mode="update", count_state=False)
     return run.wait().result(spark)
 
 

@@ -67,6 +67,7 @@ def metric(
     state_partitions: int | None = None,
     prompt_watermark: bool = False,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    count_state: bool = True,
 ) -> StreamRun:
     """Start an aggregating stream whose batches go to ``out``; ``keys`` identify a result row.
 
@@ -74,10 +75,12 @@ def metric(
 
     ``state_partitions`` sets how many partitions hold the aggregation state (default: the session's shuffle partitions).
     A stream of many small batches over a small state runs faster with few. See ``runner.start_with_state_settings``
-    for ``prompt_watermark``.
+    for ``prompt_watermark`` and ``count_state``.
     """
     keep = runner.COMPLETE_RESULTS if mode == "complete" else None
-    q = runner.start_batches(agg, out, checkpoint, mode, trigger, name, state_partitions, keep, prompt_watermark, finish)
+    q = runner.start_batches(
+        agg, out, checkpoint, mode, trigger, name, state_partitions, keep, prompt_watermark, finish, count_state
+    )
     return StreamRun([q], out, runner.batch_schema(agg), mode, list(keys))
 
 
@@ -161,6 +164,7 @@ def window_metric(
     mode: str = "update",
     name: str = "n",
     trigger: dict | None = None,
+    count_state: bool = True,
 ) -> StreamRun:
     """Event-time window counts per key; with ``watermark`` late rows for closed windows are dropped.
 
@@ -171,9 +175,10 @@ def window_metric(
     if slide and mode == "complete" and not watermark and in_whole_slots(parsed.sparkSession, size, slide):
         slots = window_counts(timed, ts, keys, slide, name=name)
         to_windows = lambda batch: slots_to_windows(batch, keys, size, slide, name)
-        return metric(slots, out, checkpoint, mode, ["window_start", *keys], trigger, finish=to_windows)
+        return metric(slots, out, checkpoint, mode, ["window_start", *keys], trigger, finish=to_windows, count_state=count_state)
     agg = window_counts(timed, ts, keys, size, slide, watermark, name)
-    return metric(agg, out, checkpoint, mode, ["window_start", *keys], trigger, prompt_watermark=watermark is not None)
+    prompt = watermark is not None
+    return metric(agg, out, checkpoint, mode, ["window_start", *keys], trigger, prompt_watermark=prompt, count_state=count_state)
 
 
 def window_metric_sql(

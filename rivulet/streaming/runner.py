@@ -32,12 +32,15 @@ def _trigger(writer, trigger: dict | None):
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+ROCKSDB_ROW_COUNT = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 PROMPT_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def start_with_state_settings(spark: SparkSession, start, state_partitions: int | None, prompt_watermark: bool = False):
+def start_with_state_settings(
+    spark: SparkSession, start, state_partitions: int | None, prompt_watermark: bool = False, count_state: bool = True
+):
     """Call ``start()`` with the state settings a stateful query fixes in its checkpoint when it first
     starts, then restore the session.
 
@@ -47,6 +50,8 @@ def start_with_state_settings(spark: SparkSession, start, state_partitions: int
       state off the JVM heap and spills to local disk, so large state does not have to fit in memory.
     - With ``prompt_watermark`` late rows are dropped by the watermark of all batches before theirs. Otherwise Spark
       leaves out the last of these, so that operators may follow each other; it needs a query with one stateful operator.
+    - Without ``count_state`` the query's progress does not tell how many rows RocksDB holds. To know it, every row that
+      is written is looked up first. It may differ from one start to the next.
     """
     wanted = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     if spark.conf.get(STATE_PROVIDER, None) is None:
@@ -54,6 +59,8 @@ def start_with_state_settings(spark: SparkSession, start, state_partitions: int
         wanted[ROCKSDB_CHANGELOG] = "true"
     if prompt_watermark:
         wanted[PROMPT_WATERMARK] = "false"
+    if not count_state:
+        wanted[ROCKSDB_ROW_COUNT] = "false"
     previous = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
         spark.conf.set(key, value)
@@ -78,6 +85,7 @@ def start_batches(
     keep: int | None = None,
     prompt_watermark: bool = False,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    count_state: bool = True,
 ) -> StreamingQuery:
     """Run ``df`` as a stream, writing each micro-batch's emitted rows to ``<out>/batch_id=<n>``.
 
@@ -98,7 +106,7 @@ def start_batches(
     if name:
         writer = writer.queryName(name)
     writer = _trigger(writer, trigger)
-    return start_with_state_settings(df.sparkSession, writer.start, state_partitions, prompt_watermark)
+    return start_with_state_settings(df.sparkSession, writer.start, state_partitions, prompt_watermark, count_state)
 
 
 def start_files(

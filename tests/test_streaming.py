@@ -180,3 +180,13 @@ def test_latest_rows_are_found_without_sorting(spark, scratch):
     parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))
     run = jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds").wait(600)
     assert "SortAggregate" not in run.result(spark)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_go_on_when_the_state_is_not_counted(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))
+    for n, count_state in enumerate([False, False, True]):
+        _land(spark, f"{scratch}/landing", n, [(n, name, "2023-11-20 21:07:15", "success", "2023-11-20 22:00:00") for name in ("ida", None)])
+        run = jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds", count_state=count_state).wait(600)
+        assert count_state or _kept(run) == 0
+    assert sorted((r.name or "", r.n) for r in run.result(spark).collect()) == [("", 3), ("ida", 3)]

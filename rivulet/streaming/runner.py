tumbling_login_count: read a single emitted batch as it is

Symptom: The result of tumbling_login_count was shuffled by key once more after the stream had ended; that made up 84 of 138 MB shuffled.
Evidence: To find the latest row of each key, all emitted rows were grouped, also where the stream had emitted one batch only and so each key once.
Fix: Where one batch was written, its rows are the result. With more batches the latest row of each key is found as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 716 s, shuffle 1.58 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4223 -> 3048 s, shuffle 9.44 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.57 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 757 -> 669 s, shuffle 1.34 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -184,6 +184,10 @@ def final_state(
         last = last_batch(spark, out)
         return rows.where(F.col(BATCH_ID) == F.lit(last)).select(*values)
     if mode == "update":
+        written = finished_parts(spark, out, BATCH_ID)
+        if len(written) == 1:
+            # Nothing was emitted before, so every row is the latest of its key and need not be shuffled by it.
+            return rows.where(F.col(BATCH_ID) == written[0]).select(*values)
         # A batch emits a key once, so all columns come from one row; each on its own, Spark need not sort the rows.
         latest = [F.max_by(c, BATCH_ID).alias(c) for c in values if c not in keys]
         return rows.groupBy(*keys).agg(*latest).select(*values)

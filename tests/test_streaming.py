@@ -190,3 +190,15 @@ def test_counts_go_on_when_the_state_is_not_counted(spark, scratch):
         run = jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds", count_state=count_state).wait(600)
         assert count_state or _kept(run) == 0
     assert sorted((r.name or "", r.n) for r in run.result(spark).collect()) == [("", 3), ("ida", 3)]
+
+
+def test_rows_of_a_single_batch_are_read_without_a_shuffle(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    parsed = jobs.parse_logins(folder_stream(spark, f"{scratch}/landing", LOGIN_FEED_SCHEMA))
+    for n in range(2):
+        _land(spark, f"{scratch}/landing", n, [(n, name, "2023-11-20 21:07:15", "fail", "2023-11-20 22:00:00") for name in ("ida", None, "tom")[n:]])
+        run = jobs.window_metric(parsed, "event_ts", ["name"], f"{scratch}/out", f"{scratch}/ck", "30 seconds").wait(600)
+        result = run.result(spark)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange" in plan) == (n > 0) and "SortAggregate" not in plan
+        assert sorted((r.name or "", r.n) for r in result.collect()) == [("", n + 1), ("ida", 1), ("tom", n + 1)]

login_fail_runs: shuffle the events once for their running sums

Symptom: On 2.8 million logins login_fail_runs shuffled 297 MB, over seven times its input on disk.
Evidence: In the plan the events were picked by delivery twice, once to number them and once to sum up each hour, and each time shuffled by name and hour. Times and statuses travelled as text and were read after the shuffle, once for each of the two.
Fix: The totals of an hour are now read off the last row of its running sums, so both parts of the plan share one shuffle. Times and statuses are read before the first shuffle, which carries nothing of deliveries that can't matter to a run.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 950 -> 695 s, shuffle 3.40 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 4803 -> 3053 s, shuffle 21.30 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.16 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 927 -> 639 s, shuffle 3.07 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -16,18 +16,16 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 
 
-def _with_earlier(df: DataFrame, keys: Sequence[str], cell_order: Column, amounts: dict[str, Column]) -> DataFrame:
-    """Add each of ``amounts`` by its name: its sum over the cells (column ``_cell``) before a row's own in its group."""
-    names = [f"_key{i}" for i in range(len(keys))]
-    totals = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.col("_cell").alias("_own")).agg(
-        *[amount.alias(name) for name, amount in amounts.items()]
-    )
-    before = Window.partitionBy(*names).orderBy(cell_order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier = totals.select(*names, "_own", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in amounts])
+def _with_earlier(df: DataFrame, totals: DataFrame, keys: Sequence[str], cell_order: Column, names: Sequence[str]) -> DataFrame:
+    """Add columns ``names`` of ``totals``, which has a row per group and cell: their sums over the cells before a row's own."""
+    renamed = [f"_key{i}" for i in range(len(keys))]
+    cells = totals.select(*[F.col(k).alias(n) for k, n in zip(keys, renamed)], F.col("_cell").alias("_own"), *names)
+    before = Window.partitionBy(*renamed).orderBy(cell_order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = cells.select(*renamed, "_own", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in names])
     same = F.col("_cell") == F.col("_own")
-    for key, name in zip(keys, names):
+    for key, name in zip(keys, renamed):
         same = same & F.col(key).eqNullSafe(F.col(name))
-    return df.join(earlier, same).drop(*names, "_own")
+    return df.join(earlier, same).drop(*renamed, "_own")
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], cell: Column, order: Sequence[str], values: dict[str, Column]) -> DataFrame:
@@ -36,10 +34,14 @@ def running_sums(df: DataFrame, keys: Sequence[str], cell: Column, order: Sequen
     ``cell`` must not be null and must grow with ``order``, rows tied on its first column sharing a cell. A null key
     is a group.
     """
-    celled = df.select("*", cell.alias("_cell"), *[value.alias(f"_value_{name}") for name, value in values.items()])
-    within = Window.partitionBy(*keys, "_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = celled.select("*", *[F.sum(f"_value_{name}").over(within).alias(f"_sum_{name}") for name in values])
-    placed = _with_earlier(summed, keys, F.asc("_own"), {f"_earlier_{name}": F.sum(f"_value_{name}") for name in values})
+    ordered = Window.partitionBy(*keys, "_cell").orderBy(*order)
+    within = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    sums = [F.sum(value).over(within).alias(f"_sum_{name}") for name, value in values.items()]
+    celled = df.withColumn("_cell", cell).where("_cell is not null")
+    summed = celled.select("*", *sums, F.lead(F.lit(True)).over(ordered).isNull().alias("_last"))
+    # The last row of a cell holds its totals. Grouping the rows for them would shuffle all rows once more.
+    totals = summed.where("_last").select(*keys, "_cell", *[F.col(f"_sum_{name}").alias(f"_earlier_{name}") for name in values])
+    placed = _with_earlier(summed, totals, keys, F.asc("_own"), [f"_earlier_{name}" for name in values])
     return placed.select(*df.columns, *[(F.col(f"_earlier_{name}") + F.col(f"_sum_{name}")).alias(name) for name in values])
 
 
@@ -55,7 +57,8 @@ def rank_highest(df: DataFrame, keys: Sequence[str], value: str, cell: Column, n
     """
     celled = df.withColumn("_cell", cell)
     within = F.rank().over(Window.partitionBy(*keys, "_cell").orderBy(F.desc(value)))
-    ranked = _with_earlier(celled.withColumn("_rank", within), keys, F.desc("_own"), {"_earlier": F.count(F.lit(1))})
+    totals = celled.groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_earlier"))
+    ranked = _with_earlier(celled.withColumn("_rank", within), totals, keys, F.desc("_own"), ["_earlier"])
     return ranked.withColumn(name, (F.col("_earlier") + F.col("_rank")).cast("bigint")).select(*df.columns, name)
 
 

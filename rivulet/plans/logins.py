@@ -233,14 +233,17 @@ def fail_runs(logins: DataFrame, cell_seconds: int = 3600) -> DataFrame:
     known by the number of successes before it, which is summed hour by hour, so a busy name is spread over tasks.
     Returns name, fails, first_fail and last_fail; names that never failed are absent.
     """
-    delivery = F.min_by(F.struct("name", "time", "status"), "arrival_ts").alias("event")
-    events = logins.groupBy("login_id").agg(delivery).select(
-        "login_id", "event.name", wall_clock_ts("event.time").alias("event_ts"), F.lower(F.trim("event.status")).alias("status")
+    read = logins.select(
+        "login_id", "arrival_ts", "name", wall_clock_ts("time").alias("event_ts"), F.lower(F.trim("status")).alias("status")
     )
-    telling = events.where(F.col("event_ts").isNotNull() & F.col("status").isin("fail", "success"))
-    successes = F.when(F.col("status") == "success", 1).otherwise(0)
-    numbered = running_sum(telling, ["name"], epoch_floor("event_ts", cell_seconds), ["event_ts", "login_id"], successes, "run")
-    runs = numbered.where("status = 'fail'").groupBy("name", "run").agg(
+    # A first delivery that tells nothing hides later ones all the same, so it is kept as null until it is known to be first.
+    telling = F.col("event_ts").isNotNull() & F.col("status").isin("fail", "success")
+    success = (F.col("status") == "success").cast("int").alias("success")
+    event = F.when(telling, F.struct("name", "event_ts", success))
+    first = read.groupBy("login_id").agg(F.min_by(event, "arrival_ts").alias("event")).where("event is not null")
+    events = first.select("login_id", "event.*")
+    numbered = running_sum(events, ["name"], epoch_floor("event_ts", cell_seconds), ["event_ts", "login_id"], F.col("success"), "run")
+    runs = numbered.where("success = 0").groupBy("name", "run").agg(
         F.count(F.lit(1)).alias("fails"), F.min("event_ts").alias("first_fail"), F.max("event_ts").alias("last_fail")
     )
     longest = F.min(F.struct((-F.col("fails")).alias("order"), "run", "fails", "first_fail", "last_fail")).alias("best")

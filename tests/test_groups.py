@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import split_groups
-from rivulet.plans import loans
+from rivulet.plans import loans, logins
 
 
 def _rings(pairs):
@@ -64,3 +64,25 @@ def test_running_sums_and_ranks_do_not_depend_on_the_cells(spark):
     for r in ranks:
         assert r.rank == 1 + sum(k == r.key and at > r.at for k, at, _, _ in rows)
     assert split_groups.running_sum(df.limit(0), ["key"], F.col("at"), ["at"], F.col("amount"), "total").count() == 0
+
+
+def test_running_sums_shuffle_the_rows_once(spark):
+    df = spark.range(100).selectExpr("id % 3 AS key", "id AS at")
+    summed = split_groups.running_sum(df, ["key"], F.floor(F.col("at") / 7), ["at"], F.col("at"), "total")
+    assert len(summed.collect()) == 100
+    assert "ReusedExchange" in summed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_first_delivery_of_a_login_counts_in_a_run(spark):
+    # Made-up logins: a name, then its events as login id, minute of arrival, time and status.
+    feed = {
+        "ida": [(1, 1, "10:00:00", "fail"), (1, 2, "10:00:00", "success"), (2, 2, "11:30:00", " FAIL "), (3, 3, "12:00:00", "request")],
+        "tom": [(4, 1, "10:00:00", "fail"), (5, 2, "10:30", "success"), (5, 3, "10:30:00", "success"), (6, 4, "11:00:00", "fail")],
+        "ann": [(7, 1, "10:00:00", None), (7, 2, "10:00:00", "fail"), (8, 1, None, "fail"), (8, 2, "10:00:00", "fail")],
+        None: [(9, 1, "10:00:00", "fail"), (10, 2, "10:00:00", "success"), (11, 3, "10:00:00", "fail")],
+    }
+    rows = [(i, f"2024-03-01 13:{at:02d}:00", name, time and f"2024-03-01 {time}", s) for name, events in feed.items() for i, at, time, s in events]
+    df = spark.createDataFrame(rows, "login_id long, arrival string, name string, time string, status string")
+    runs = logins.fail_runs(df.withColumn("arrival_ts", F.to_timestamp("arrival"))).collect()
+    found = {r.name: (r.fails, f"{r.first_fail:%H:%M}", f"{r.last_fail:%H:%M}") for r in runs}
+    assert found == {"ida": (2, "10:00", "11:30"), "tom": (2, "10:00", "11:00"), None: (1, "10:00", "10:00")}

@@ -2,13 +2,12 @@
 
 A sample of the documents proposes frequent phrases. A full pass counts these and their negative border, the
 phrases that were not proposed although both of their parts were (all words but the last, all but the first). When
-a border phrase turns out to be frequent, longer phrases around it may have gone uncounted. A further pass then
-counts every phrase that what is known leaves possible, which closes the search. So no frequent phrase is missed
-whatever the sample held; a poor one only costs time.
+a border phrase turns out to be frequent, longer phrases around it may have gone uncounted.
 
-These passes count 64-bit hashes, which are far smaller than phrases. A last pass counts the frequent ones by their
-text. Between passes, phrases reach the tasks as a bitmap of fixed size. A bit that is set by chance makes a pass
-count more phrases than needed and changes no result.
+These passes count 64-bit hashes, which are far smaller than phrases. A last pass counts by their text the phrases
+found frequent, and with them every uncounted one that what is known leaves possible, which closes the search. So no
+frequent phrase is missed whatever the sample held; a poor one only costs time. Between passes, phrases reach the tasks
+as a bitmap of fixed size. A bit that is set by chance makes a pass count more phrases than needed and changes no result.
 """
 
 from __future__ import annotations
@@ -110,36 +109,35 @@ def _both(parts: np.ndarray) -> np.ndarray:
     return parts[:-1] & parts[1:]
 
 
-def _hash_counts(words: _Words, own: np.ndarray, longest: int, proposed, frequent) -> pa.RecordBatch:
-    """Count the hashes of the phrases that this pass must count.
+def _chosen(words: _Words, own: np.ndarray, longest: int, proposed: np.ndarray | None):
+    """As ``_levels``, with the phrases that are counted by their hash: all, or those whose parts were ``proposed``.
 
-    Without ``proposed`` these are all phrases, with it those whose parts were proposed, and with ``frequent`` too
-    those left out before whose parts may still be frequent. The rules look at hashes alone, so all tasks and passes
-    agree. ``open`` marks phrases that were not proposed and could be part of longer ones.
+    The rule looks at hashes alone, so all tasks and passes agree.
     """
-    chosen, unproposed = [], []
     for size, hashes, linked in _levels(words, own, longest):
         counted = linked if size == 1 or proposed is None else linked & _both(in_sample)
         in_sample = counted & _has(proposed, hashes) if proposed is not None else counted
-        wanted = counted
-        if frequent is not None:
-            possible = linked if size == 1 else linked & _both(still)
-            still = possible & (~counted | _has(frequent, hashes))
-            wanted = possible & ~counted
-        chosen.append(hashes[wanted])
-        unproposed.append(~in_sample[wanted] & (size < longest))
-    chosen, unproposed = np.concatenate(chosen), np.concatenate(unproposed)
+        yield size, hashes, linked, counted
+
+
+def _hash_counts(words: _Words, own: np.ndarray, longest: int, proposed: np.ndarray | None) -> pa.RecordBatch:
+    """Count phrases by their hash."""
+    chosen = np.concatenate([hashes[counted] for _, hashes, _, counted in _chosen(words, own, longest, proposed)])
     at, count = _distinct(chosen)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(chosen[at].view(np.int64)), pa.array(unproposed[at]), pa.array(count)], names=["hash", "open", "n"]
-    )
+    return pa.RecordBatch.from_arrays([pa.array(chosen[at].view(np.int64)), pa.array(count)], names=["hash", "n"])
 
 
-def _text_counts(words: _Words, own: np.ndarray, names: list[str], longest: int, frequent: np.ndarray) -> pa.RecordBatch:
-    """Count frequent phrases by their text; a row of 0 words holds all words of a language."""
+def _text_counts(
+    words: _Words, own: np.ndarray, names: list[str], longest: int, proposed: np.ndarray, frequent: np.ndarray
+) -> pa.RecordBatch:
+    """Count phrases that are or may be frequent by their text; a row of 0 words holds all words of a language.
+
+    A phrase that was not counted by its hash may be frequent if its parts may.
+    """
     chosen, begins, sizes = [], [], []
-    for size, hashes, linked in _levels(words, own, longest):
-        held = (linked if size == 1 else linked & _both(held)) & _has(frequent, hashes)
+    for size, hashes, linked, counted in _chosen(words, own, longest, proposed):
+        possible = linked if size == 1 else linked & _both(held)
+        held = possible & (~counted | _has(frequent, hashes))
         begins.append(np.flatnonzero(held))
         chosen.append(hashes[begins[-1]])
         sizes.append(np.full(len(begins[-1]), size, np.int32))
@@ -201,17 +199,12 @@ def frequent_phrases(
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
 
     def hashed(part: DataFrame, size: int, least: int, *filters: np.ndarray | None) -> DataFrame:
-        count = lambda words, own, names, proposed, frequent: _hash_counts(words, own, size, proposed, frequent)
-        counts = _pass(part, count, "hash long, open boolean, n long", *filters)
-        return counts.groupBy("hash").agg(F.sum("n").alias("n"), F.max("open").alias("open")).where(F.col("n") >= least)
-
-    tried = hashed(rows.sample(sample, seed=17), longest - 1, max(2, int(at_least * sample * 0.8)), None, None)
-    proposed = _bitmap(tried)
-    found = stored(hashed(rows, longest, at_least, proposed, None), "phrase_hashes")
-    frequent = _bitmap(found)
-    if found.where("open").limit(1).count():
-        frequent |= _bitmap(hashed(rows, longest, at_least, proposed, frequent))
-    spelled = _pass(rows, lambda words, own, names, bits: _text_counts(words, own, names, longest, bits), _PHRASES, frequent)
+        count = lambda words, own, names, proposed: _hash_counts(words, own, size, proposed)
+        return _pass(part, count, "hash long, n long", *filters).groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+    proposed = _bitmap(hashed(rows.sample(sample, seed=17), longest - 1, max(2, int(at_least * sample * 0.8)), None))
+    frequent = _bitmap(hashed(rows, longest, at_least, proposed))
+    spelled = _pass(rows, lambda words, own, names, *bits: _text_counts(words, own, names, longest, *bits), _PHRASES, proposed, frequent)
     summed = spelled.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return stored(summed.where((F.col("n") >= at_least) | (F.col("words") == 0)), "phrases")
 

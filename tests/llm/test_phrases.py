@@ -54,6 +54,14 @@ def test_collocations_match_brute_force_whatever_the_sample(spark, sample):
     assert any(r[2].startswith("rare bird") for r in got) and any(r[2] == "new york city hall opens" for r in got)
 
 
+def test_texts_are_read_three_times_even_when_the_sample_missed_phrases(spark, monkeypatch):
+    docs = spark.createDataFrame([("en", "rare bird song at dawn " * 20), (None, None), (None, "rare bird")], "lang string, text string")
+    passes, one = [], collocations._pass
+    monkeypatch.setattr(collocations, "_pass", lambda *args: passes.append(args) or one(*args))
+    found = collocations.frequent_phrases(docs, at_least=20, sample=0.0).where("words = 5").collect()
+    assert [(r.lang, r.phrase, r.n) for r in found] == [("en", "rare bird song at dawn", 20)] and len(passes) == 3
+
+
 def test_no_documents_give_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(collocations.frequent_phrases(empty), 10).count() == 0

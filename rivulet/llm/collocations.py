@@ -4,7 +4,7 @@ A sample of the documents proposes frequent phrases. A full pass counts these an
 phrases that were not proposed although both of their parts were (all words but the last, all but the first). When
 a border phrase turns out to be frequent, longer phrases around it may have gone uncounted.
 
-These passes count 64-bit hashes, which are far smaller than phrases. A last pass counts by their text the phrases
+These passes count hashes, which are far smaller than phrases. A last pass counts by their text the phrases
 found frequent, and with them every uncounted one that what is known leaves possible, which closes the search. So no
 frequent phrase is missed whatever the sample held; a poor one only costs time. Between passes, phrases reach the tasks
 as a bitmap of fixed size. A bit that is set by chance makes a pass count more phrases than needed and changes no result.
@@ -28,6 +28,8 @@ SPACES = b" \t"
 BREAKS = b".,;:!?\n\v\f\r"
 #: Size of the proposal bitmap: 2^27 bits are 16 MB. Spark builds it in chunks of 2^15 bits.
 FILTER_BITS = 27
+#: Leading bits of a hash that are counted. More would only add to the shuffle, as the bitmap keeps the first of them.
+COUNTED_BITS = 40
 _CHUNK_BITS = 15
 _PHRASES = "lang string, phrase string, words int, n long"
 #: Parts of a language's phrases that are ranked separately before the best of all are.
@@ -123,8 +125,9 @@ def _chosen(words: _Words, own: np.ndarray, longest: int, proposed: np.ndarray |
 def _hash_counts(words: _Words, own: np.ndarray, longest: int, proposed: np.ndarray | None) -> pa.RecordBatch:
     """Count phrases by their hash."""
     chosen = np.concatenate([hashes[counted] for _, hashes, _, counted in _chosen(words, own, longest, proposed)])
+    chosen = (chosen >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
     at, count = _distinct(chosen)
-    return pa.RecordBatch.from_arrays([pa.array(chosen[at].view(np.int64)), pa.array(count)], names=["hash", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(chosen[at]), pa.array(count)], names=["hash", "n"])
 
 
 def _text_counts(
@@ -177,7 +180,7 @@ def _pass(docs: DataFrame, count, schema: str, *filters: np.ndarray | None) -> D
 
 def _bitmap(hashes: DataFrame) -> np.ndarray:
     """The bits of column ``hash``; what reaches the driver has a fixed size, whatever the number of rows."""
-    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    place = F.shiftright("hash", COUNTED_BITS - FILTER_BITS)
     chunks = hashes.groupBy(F.shiftright(place, _CHUNK_BITS).alias("chunk")).agg(
         F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << _CHUNK_BITS) - 1))).alias("bits")
     )

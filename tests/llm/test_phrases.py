@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from rivulet.llm import collocations
@@ -62,6 +63,14 @@ def test_texts_are_read_three_times_even_when_the_sample_missed_phrases(spark, m
     assert [(r.lang, r.phrase, r.n) for r in found] == [("en", "rare bird song at dawn", 20)] and len(passes) == 3
 
 
+def test_only_the_leading_bits_of_hashes_are_shuffled():
+    text = np.frombuffer(b"rare bird song rare", np.uint8)
+    words = collocations._split_words(text, np.array([0, len(text)]), np.zeros(1, np.int64))
+    counts = collocations._hash_counts(words, collocations._word_hashes(words, ["en"]), 2, None).to_pydict()
+    assert sorted(counts["n"]) == [1, 1, 1, 1, 1, 2]
+    assert all(0 <= h < 1 << collocations.COUNTED_BITS for h in counts["hash"])
+
+
 def test_no_documents_give_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(collocations.frequent_phrases(empty), 10).count() == 0
